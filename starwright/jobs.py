@@ -197,3 +197,279 @@ def kpi_days_to_ship_by_shipper(spark: SparkSession, source_dir: str) -> DataFra
     sources = _sources(spark, source_dir)
     orders = with_names(orders_with_lines(sources, REPORT_START, REPORT_END), sources, SNAPSHOT_DAY, ("shipper",))
     return kpis.days_to_ship_by_shipper(orders)
+
+
+# -- warehouse loads -------------------------------------------------------------------------
+
+INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0)
+
+
+def open_warehouse(spark: SparkSession, source_dir: str, purpose: str):
+    """A new, empty warehouse for ``source_dir`` under the session's checkpoint root."""
+    from starwright.plans.warehouse import SalesWarehouse
+    from starwright.session import scratch_folder
+
+    sources = _sources(spark, source_dir)
+    return SalesWarehouse(spark, sources, scratch_folder(spark, purpose), SNAPSHOT_DAY)
+
+
+def build_dimensions(wh, days=EXTRACT_DAYS, tables=None):
+    for day in days:
+        wh.load_day(day, tables)
+    return wh
+
+
+def build_initial_fact(spark: SparkSession, source_dir: str, purpose: str):
+    """Dimensions of the first two extract days, then the fact from the order snapshot."""
+    wh = open_warehouse(spark, source_dir, purpose)
+    build_dimensions(wh, EXTRACT_DAYS[:2])
+    wh.load_initial_fact(INITIAL_LOAD_TIME)
+    return wh
+
+
+def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-geography"), tables=("geography",))
+    return model.GEOGRAPHY.conform(wh.visible(model.GEOGRAPHY))
+
+
+def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-suppliers"), tables=("geography", "suppliers"))
+    return model.SUPPLIERS.conform(wh.visible(model.SUPPLIERS))
+
+
+def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-customer"), tables=("geography", "customers"))
+    return model.CUSTOMERS.conform(wh.visible(model.CUSTOMERS))
+
+
+def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(
+        open_warehouse(spark, source_dir, "dim-products"), tables=("geography", "suppliers", "products")
+    )
+    return model.PRODUCTS.conform(wh.visible(model.PRODUCTS))
+
+
+def dim_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-employees"), tables=("geography", "employees"))
+    return model.EMPLOYEES.conform(wh.visible(model.EMPLOYEES))
+
+
+def dim_territories(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-territories"), EXTRACT_DAYS[:1], ("territories",))
+    return model.TERRITORIES.conform(wh.visible(model.TERRITORIES))
+
+
+def dim_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import model
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "dim-shippers"), EXTRACT_DAYS[:1], ("shippers",))
+    return model.SHIPPERS.conform(wh.visible(model.SHIPPERS))
+
+
+def bridge_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = build_dimensions(
+        open_warehouse(spark, source_dir, "bridge"), tables=("geography", "employees", "territories", "bridge")
+    )
+    return wh.bridge_view()
+
+
+def fact_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = build_initial_fact(spark, source_dir, "fact-initial")
+    return wh.fact().drop("inserted_at")
+
+
+def star_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_initial_fact(spark, source_dir, "star-flatten").star_flatten()
+
+
+def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control totals of the source snapshot next to those of the loaded fact."""
+    from pyspark.sql import functions as F
+
+    from starwright.plans import model
+    from starwright.plans.warehouse import control_totals
+
+    wh = build_initial_fact(spark, source_dir, "reconcile-totals")
+    source_lines = wh.snapshot_lines()
+    source_orders = source_lines.groupBy("order_id").agg(F.max("freight").alias("freight"))
+    source = control_totals(source_lines, source_orders).withColumnRenamed("value", "source_value")
+
+    live = wh.fact().filter(F.col("is_deleted") == 0)
+    cust = wh.visible(model.CUSTOMERS).select("customer_key", "customer_id")
+    emp = wh.visible(model.EMPLOYEES).select("employee_key", "employee_id")
+    fact_lines = live.join(cust, "customer_key", "left").join(emp, "employee_key", "left")
+    fact_orders = live.groupBy("order_id").agg(F.max("freight").alias("freight"))
+    loaded = control_totals(fact_lines, fact_orders).withColumnRenamed("value", "warehouse_value")
+
+    both = source.join(loaded, "measure")
+    close = F.when(
+        F.col("measure") == "revenue",
+        F.abs(F.col("source_value") - F.col("warehouse_value"))
+        <= F.lit(1e-9) * F.greatest(F.abs("source_value"), F.abs("warehouse_value")),
+    ).otherwise(F.col("source_value") == F.col("warehouse_value"))
+    return both.select("measure", "source_value", "warehouse_value", F.coalesce(close, F.lit(False)).alias("matches"))
+
+
+def reconcile_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Placeholders made by the initial fact load that the third extract day heals."""
+    from pyspark.sql import functions as F
+
+    from starwright.plans import model
+
+    wh = build_initial_fact(spark, source_dir, "reconcile-inferred")
+    heal_load = wh.load_day(EXTRACT_DAYS[2])
+    out = None
+    for dim, spec, bk in (("customer", model.CUSTOMERS, "customer_id"), ("product", model.PRODUCTS, "product_id")):
+        rows = wh.visible(spec)
+        placeholders = rows.filter((F.col("is_inferred") == 1) & (F.col("is_current") == 0)).select(
+            F.col(bk).alias("_id"), F.col(spec.key).alias("placeholder_key")
+        )
+        healed = wh.store.history(spec.name, spec.schema).filter(
+            (F.col("version") == heal_load) & (F.col("is_current") == 1) & (F.col("is_inferred") == 0)
+        ).select(F.col(bk).alias("_id"), F.col(spec.key).alias("real_key"))
+        part = placeholders.join(healed, "_id").select(
+            F.lit(dim).alias("dimension"), F.col("_id").cast("string").alias("business_id"), "placeholder_key", "real_key"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# -- change data capture ------------------------------------------------------------------------
+
+CDC_LOAD_TIME = dt.datetime(2024, 5, 8, 0, 0, 0)
+
+
+def build_cdc_ready(spark: SparkSession, source_dir: str, purpose: str):
+    """The initial fact plus the header and line state the change loads start from."""
+    from starwright.plans.changes import seed_state
+
+    wh = build_initial_fact(spark, source_dir, purpose)
+    seed_state(wh, wh.last_load, INITIAL_LOAD_TIME)
+    return wh
+
+
+def cdc_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact after one incremental load of every change after the snapshot cursor."""
+    from starwright.plans.changes import run_cdc_batch
+
+    wh = build_cdc_ready(spark, source_dir, "cdc-incremental")
+    run_cdc_batch(wh, wh.sources.cdc_changes, CDC_LOAD_TIME)
+    return wh.fact().drop("inserted_at")
+
+
+def cdc_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.operators.cdc import range_scan
+
+    return range_scan(_sources(spark, source_dir).cdc_changes, CDC_SCAN_LO, CDC_SCAN_HI)
+
+
+CDC_SCAN_LO = bytes.fromhex("00042180000000000000")
+CDC_SCAN_HI = bytes.fromhex("0006c480000000000000")
+
+
+def cdc_decode_op(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.operators.cdc import decoded_changes
+
+    changes = decoded_changes(_sources(spark, source_dir).cdc_changes)
+    return changes.select("capture_instance", "start_lsn", "seqval", "order_id", "product_id", "op")
+
+
+def cdc_net_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last change per header and per line over the whole change table."""
+    from pyspark.sql import functions as F
+
+    from starwright.functions.columns import as_hex
+    from starwright.operators.cdc import decoded_changes, latest_per_key
+
+    changes = decoded_changes(_sources(spark, source_dir).cdc_changes).select(
+        "capture_instance",
+        "order_id",
+        F.when(F.col("capture_instance") == "dbo_Order_Details", F.col("product_id")).alias("product_id"),
+        "op",
+        as_hex("start_lsn").alias("_lsn"),
+        as_hex("seqval").alias("_seq"),
+        "start_lsn",
+        "seqval",
+    )
+    net = latest_per_key(changes, ["capture_instance", "order_id", "product_id"], ["_lsn", "_seq"])
+    return net.select(
+        "capture_instance",
+        "order_id",
+        "product_id",
+        "op",
+        "start_lsn",
+        "seqval",
+        F.when(F.col("op") == "D", "delete").otherwise("upsert").alias("kind"),
+    )
+
+
+# -- operator showcases over the customer extracts ---------------------------------------------------
+
+
+def latest_version_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest extracted row of each customer (id without trailing blanks)."""
+    from starwright.sources.tables import latest_extract
+
+    return latest_extract(_sources(spark, source_dir).customers.distinct(), ["customer_id"])
+
+
+def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1, 2, ... for every distinct customer id, ascending by code point."""
+    from starwright.operators.keys import assign_surrogate_keys as assign
+
+    ids = _sources(spark, source_dir).customers.select("customer_id").distinct()
+    return assign(ids, ["customer_id"], "customer_key", 0)
+
+
+CHANGE_DETECT_OLD = dt.date(2024, 4, 29)
+CHANGE_DETECT_NEW = dt.date(2024, 4, 30)
+CHANGE_DETECT_TRACKED = [
+    "company_name",
+    "contact_name",
+    "contact_title",
+    "phone",
+    "country",
+    "region",
+    "city",
+    "postal_code",
+]
+
+
+def change_detect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of one extract against the previous one: new, missing, changed or unchanged."""
+    from starwright.operators.scd import change_detect as detect
+    from starwright.sources.tables import extract_of_day
+
+    customers = _sources(spark, source_dir).customers
+    old = extract_of_day(customers, CHANGE_DETECT_OLD)
+    new = extract_of_day(customers, CHANGE_DETECT_NEW)
+    return detect(old, new, ["customer_id"], CHANGE_DETECT_TRACKED)
+
+
+def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Placeholder customers for ids that orders name but no extract up to the snapshot day holds."""
+    from pyspark.sql import functions as F
+
+    from starwright.operators.scd import infer_members as infer
+    from starwright.plans import model
+
+    sources = _sources(spark, source_dir)
+    known = sources.customers.filter(F.col("extracted_on") <= F.lit(SNAPSHOT_DAY)).select("customer_id").distinct()
+    members = known.select(
+        F.lit(0).cast("long").alias("customer_key"), "customer_id", F.lit(1).alias("is_current"), F.lit(0).alias("is_inferred")
+    )
+    members = model.CUSTOMERS.conform(members)
+    rows = infer(model.CUSTOMERS, sources.orders.select("customer_id"), members, SNAPSHOT_DAY, 0)
+    return rows.drop("customer_key")
