@@ -201,7 +201,7 @@ def kpi_days_to_ship_by_shipper(spark: SparkSession, source_dir: str) -> DataFra
 
 # -- warehouse loads -------------------------------------------------------------------------
 
-INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0)
+INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, purpose: str):
@@ -348,7 +348,7 @@ def reconcile_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- change data capture ------------------------------------------------------------------------
 
-CDC_LOAD_TIME = dt.datetime(2024, 5, 8, 0, 0, 0)
+CDC_LOAD_TIME = dt.datetime(2024, 5, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def build_cdc_ready(spark: SparkSession, source_dir: str, purpose: str):
@@ -473,3 +473,292 @@ def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
     members = model.CUSTOMERS.conform(members)
     rows = infer(model.CUSTOMERS, sources.orders.select("customer_id"), members, SNAPSHOT_DAY, 0)
     return rows.drop("customer_key")
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, purpose: str) -> str:
+    from starwright.session import scratch_folder
+
+    return scratch_folder(spark, purpose)
+
+
+def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the change table as messages to a folder sink and read them back."""
+    from starwright.sources.store import TableStore
+    from starwright.streaming.consumer import run_to_end
+    from starwright.streaming.publish import read_published, start_publisher
+
+    sources = _sources(spark, source_dir)
+    root = _stream_folder(spark, "publish")
+    schema = sources.cdc_changes.schema
+    folder, glob = sources.stream_location("cdc_changes")
+    query = start_publisher(
+        spark, folder, schema, f"{root}/messages", f"{root}/checkpoint", TableStore(spark, f"{root}/meta"), file_glob=glob
+    )
+    run_to_end(query)
+    return read_published(spark, f"{root}/messages")
+
+
+def _projection_stream(spark: SparkSession, source_dir: str, purpose: str, starter) -> DataFrame:
+    from starwright.streaming.consumer import read_records, run_to_end
+
+    sources = _sources(spark, source_dir)
+    root = _stream_folder(spark, purpose)
+    folder, glob = sources.stream_location("change_messages")
+    records = read_records(spark, folder, file_glob=glob)
+    run_to_end(starter(records, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_parse_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.streaming.consumer import start_router
+
+    return _projection_stream(spark, source_dir, "route", start_router)
+
+
+def stream_outcome_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.streaming.consumer import start_outcome_log
+
+    return _projection_stream(spark, source_dir, "outcomes", start_outcome_log).drop("processed_date")
+
+
+def stream_event_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.streaming.consumer import start_event_mirror
+
+    return _projection_stream(spark, source_dir, "mirror", start_event_mirror)
+
+
+def build_streamed_fact(spark: SparkSession, source_dir: str, purpose: str):
+    """The initial fact kept current by the message stream (run to the end of the topics)."""
+    from starwright.streaming.consumer import read_records, run_to_end, start_fact_stream
+
+    wh = build_cdc_ready(spark, source_dir, purpose)
+    folder, glob = wh.sources.stream_location("change_messages")
+    records = read_records(spark, folder, file_glob=glob)
+    run_to_end(start_fact_stream(wh, records, f"{wh.store.root}/_stream_checkpoint"))
+    return wh
+
+
+def stream_fact_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_streamed_fact(spark, source_dir, "stream-fact").fact()
+
+
+def stream_dim_delete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Suppliers expired by delete messages, starting from the first two extract days."""
+    from pyspark.sql import functions as F
+
+    from starwright.plans import model
+    from starwright.streaming.consumer import STREAM_LOAD_BASE, read_records, run_to_end, start_fact_stream
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "stream-suppliers"), EXTRACT_DAYS[:2], ("geography", "suppliers"))
+    folder, glob = wh.sources.stream_location("change_messages")
+    records = read_records(spark, folder, file_glob=glob).filter(F.col("topic") == "cdc.suppliers")
+    run_to_end(start_fact_stream(wh, records, f"{wh.store.root}/_stream_checkpoint", apply_facts=False))
+    spec = model.SUPPLIERS
+    written = wh.store.history(spec.name, spec.schema).filter(F.col("version") >= STREAM_LOAD_BASE)
+    return written.select("supplier_id", "supplier_key", "start_date", "end_date", "is_current")
+
+
+# -- operations and monitoring panels ---------------------------------------------------------------
+
+OPS_AS_OF = dt.datetime(2024, 5, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
+_STREAMED: dict[tuple[str, str], object] = {}
+
+
+def streamed_warehouse(spark: SparkSession, source_dir: str):
+    """The stream-maintained warehouse, built once per Spark application and source folder.
+
+    The operations panels only read it, so one build serves all of them.
+    """
+    key = (spark.sparkContext.applicationId, source_dir)
+    if key not in _STREAMED:
+        _STREAMED[key] = build_streamed_fact(spark, source_dir, "ops")
+    return _STREAMED[key]
+
+
+def _live(spark: SparkSession, source_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return streamed_warehouse(spark, source_dir).fact().filter(F.col("is_deleted") == 0)
+
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows the event mirror writes, derived in batch from the same records."""
+    from starwright.streaming.messages import mirrored_events, parse_messages
+
+    return mirrored_events(parse_messages(_sources(spark, source_dir).change_messages))
+
+
+def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.streaming.messages import outcomes, parse_messages
+
+    return outcomes(parse_messages(_sources(spark, source_dir).change_messages))
+
+
+def ops_live_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.live_line_count(_live(spark, source_dir))
+
+
+def ops_rows_last_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.rows_since(_live(spark, source_dir), OPS_AS_OF, dt.timedelta(hours=1))
+
+
+def ops_rows_last_5min(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.rows_since(_live(spark, source_dir), OPS_AS_OF, dt.timedelta(minutes=5))
+
+
+def ops_last_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.last_ingest(_live(spark, source_dir))
+
+
+def ops_rows_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.rows_per_minute(_live(spark, source_dir), OPS_AS_OF)
+
+
+def ops_latest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    wh = streamed_warehouse(spark, source_dir)
+    return operations.latest_lines(wh.star_flatten())
+
+
+def ops_avg_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.avg_latency(_events(spark, source_dir), OPS_AS_OF, "1 minute")
+
+
+def ops_events_by_op(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import operations
+
+    return operations.events_by_op(_events(spark, source_dir), OPS_AS_OF)
+
+
+def mon_events_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import monitoring
+
+    return monitoring.events_per_minute(_events(spark, source_dir), OPS_AS_OF)
+
+
+def mon_events_by_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import monitoring
+
+    return monitoring.events_by_table(_events(spark, source_dir), OPS_AS_OF)
+
+
+def mon_latency_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import monitoring
+
+    return monitoring.latency_over_time(_events(spark, source_dir), OPS_AS_OF)
+
+
+def mon_error_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import monitoring
+
+    return monitoring.error_count(_outcomes(spark, source_dir), OPS_AS_OF)
+
+
+def mon_recent_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.plans import monitoring
+
+    return monitoring.recent_events(_events(spark, source_dir), OPS_AS_OF)
+
+
+# -- staging and assets -----------------------------------------------------------------------------
+
+ASSET_PREFIX = "EMP"
+ASSET_EXTENSION = ".bmp"
+ASSET_BASE_URL = "http://assets.example/employees/"
+ASSET_CONTENT_TYPE = "image/bmp"
+
+
+def staging_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the eleven staging tables with the snapshot day's extracts and log each load."""
+    from starwright.plans.staging import extract_to_staging
+    from starwright.session import scratch_folder
+
+    audit = extract_to_staging(_sources(spark, source_dir), SNAPSHOT_DAY, scratch_folder(spark, "staging"))
+    return audit.select("table_name", "load_type", "rows_loaded", "status")
+
+
+def blob_extract_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's latest photo, unwrapped and labelled real or fallback."""
+    from starwright.plans.assets import extract_payload
+    from starwright.sources.tables import latest_extract
+
+    latest = latest_extract(_sources(spark, source_dir).employees, ["employee_id"])
+    return extract_payload(latest.select("employee_id", "photo")).select("employee_id", "kind", "payload", "size_bytes")
+
+
+def build_object_catalog(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Write each real photo as an object under ``root/objects`` and the catalog as JSON under ``root/catalog``."""
+    from pyspark.sql import functions as F
+
+    from starwright.plans.assets import CATALOG_SCHEMA, latest_uploads, object_records
+    from starwright.sources.objects import read_json_catalog, write_json_catalog, write_objects
+
+    payloads = blob_extract_payload(spark, source_dir)
+    records = object_records(payloads, ASSET_PREFIX, ASSET_EXTENSION, ASSET_BASE_URL, ASSET_CONTENT_TYPE).cache()
+    uploads = write_objects(records, f"{root}/objects").select("object_key", "uploaded_at")
+    catalog = latest_uploads(records.drop("payload").join(uploads, "object_key"))
+    write_json_catalog(catalog.select(*CATALOG_SCHEMA.names), f"{root}/catalog")
+    records.unpersist()
+    return read_json_catalog(spark, f"{root}/catalog", CATALOG_SCHEMA).withColumn("size_bytes", F.col("size_bytes").cast("int"))
+
+
+def object_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starwright.session import scratch_folder
+
+    catalog = build_object_catalog(spark, source_dir, scratch_folder(spark, "assets"))
+    return catalog.drop("uploaded_at")
+
+
+def build_linked_employees(spark: SparkSession, source_dir: str):
+    """Employees after all extract days, with photo links from the object catalog."""
+    from starwright.plans import model
+    from starwright.plans.assets import link_assets as link
+
+    wh = build_dimensions(open_warehouse(spark, source_dir, "link-assets"), tables=("geography", "employees"))
+    catalog = build_object_catalog(spark, source_dir, f"{wh.store.root}/_assets")
+    v = wh.begin_load()
+    wh.store.write(model.EMPLOYEES.name, link(wh.visible(model.EMPLOYEES, v), catalog), v)
+    return wh, v
+
+
+def link_assets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from starwright.plans import model
+
+    wh, v = build_linked_employees(spark, source_dir)
+    written = wh.store.history(model.EMPLOYEES.name, model.EMPLOYEES.schema).filter(F.col("version") == v)
+    return written.select("employee_key", "employee_id", "photo_object_key", "photo_url")
+
+
+def kpi_employee_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current employees with full name, title and photo link, by id."""
+    from pyspark.sql import functions as F
+
+    from starwright.plans import model
+
+    wh, _ = build_linked_employees(spark, source_dir)
+    current = wh.current(model.EMPLOYEES)
+    return current.select(
+        "employee_id",
+        F.concat_ws(" ", "first_name", "last_name").alias("employee_name"),
+        "title",
+        "photo_url",
+        "photo_object_key",
+    ).orderBy("employee_id")

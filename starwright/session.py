@@ -65,3 +65,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def arrow_filesystem(uri: str):
+    """A PyArrow filesystem and path for a Spark-style URI (``file:/x``, ``/x``, ``hdfs://...``)."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:"):
+        uri = "/" + uri[len("file:"):].lstrip("/")
+    return pafs.FileSystem.from_uri(uri if "://" in uri else f"file://{uri}")

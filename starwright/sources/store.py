@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 
 class TableStore:
@@ -20,6 +19,21 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[str] = set()
+
+    def exists(self, name: str) -> bool:
+        """Whether a table folder exists (checked through the PyArrow filesystem of the root)."""
+        if name in self._known:
+            return True
+        from pyarrow import fs as pafs
+
+        from starwright.session import arrow_filesystem
+
+        filesystem, path = arrow_filesystem(self.path(name))
+        found = filesystem.get_file_info(path).type != pafs.FileType.NotFound
+        if found:
+            self._known.add(name)
+        return found
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -27,9 +41,9 @@ class TableStore:
     def history(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
         """All stored rows of ``name`` (with ``version``), optionally of loads before ``before``."""
         full = StructType(list(schema.fields) + [StructField("version", LongType())])
-        try:
+        if self.exists(name):
             df = self.spark.read.schema(full).parquet(self.path(name))
-        except AnalysisException:
+        else:
             df = self.spark.createDataFrame([], full)
         if before is not None:
             df = df.filter(F.col("version") < F.lit(before))
@@ -50,12 +64,12 @@ class TableStore:
             .partitionBy("version")
             .parquet(self.path(name))
         )
+        self._known.add(name)
 
     def versions(self, name: str) -> list[int]:
         """Load numbers present in a table (a small metadata read)."""
         full = StructType([StructField("version", LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path(name))
-        except AnalysisException:
+        if not self.exists(name):
             return []
+        df = self.spark.read.schema(full).parquet(self.path(name))
         return sorted(r[0] for r in df.select("version").distinct().collect())

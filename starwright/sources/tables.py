@@ -39,6 +39,10 @@ class Sources:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_location(self, name: str) -> tuple[str, str]:
+        """(folder, file glob) of a table, for file-stream sources that read folders."""
+        return self.folder, f"{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
