@@ -103,6 +103,12 @@ def millis_between(start, end) -> Column:
     return (F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))) / F.lit(1000.0)
 
 
+def millis_between_rounded(start, end, scale: int = 2) -> Column:
+    """Milliseconds from ``start`` to ``end`` rounded half-up to ``scale`` decimals, computed exactly."""
+    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
+    return F.round(micros.cast("decimal(20,0)") / F.lit(1000).cast("decimal(4,0)"), scale).cast("double")
+
+
 def null_safe_equal(left_cols, right_cols) -> Column:
     """Conjunction of null-safe equalities (NULL equals NULL)."""
     return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left_cols, right_cols)])

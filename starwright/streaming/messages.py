@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.functions.columns import millis_between, round_discount
+from starwright.functions.columns import millis_between, millis_between_rounded, round_discount
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
@@ -167,7 +167,7 @@ def mirrored_events(parsed: DataFrame) -> DataFrame:
         F.col("_env.lsn").alias("lsn"),
         F.col("_env.after.OrderID").alias("order_id"),
         F.col("_env.after.ProductID").alias("product_id"),
-        F.round(millis_between(F.col("_event_ts"), F.col("kafka_ts")), 2).alias("latency_ms"),
+        millis_between_rounded(F.col("_event_ts"), F.col("kafka_ts"), 2).alias("latency_ms"),
         F.to_date("_event_ts").alias("event_date"),
     )
 
