@@ -170,3 +170,56 @@ def build(folder: str, days=DAYS, with_fact: bool = False):
 
 def rows_of(dim: Dim, columns: list[str]) -> list[tuple]:
     return [tuple(r.get(c) for c in columns) for r in dim.rows.values()]
+
+
+def replay_changes(folder: str) -> dict[tuple, dict]:
+    """Apply the change table row by row in (start_lsn, seqval) order over the order snapshot.
+
+    Returns the business view of the fact: one entry per (order_id, product_id)
+    whose line and header both exist, with the latest values and is_deleted.
+    """
+    from decimal import Decimal
+
+    def disc(x):
+        return None if x is None else Decimal(repr(round(float(x), 4))).quantize(Decimal("0.0001"))
+
+    header_cols = ["customer_id", "employee_id", "order_date", "required_date", "shipped_date", "ship_via",
+                   "freight", "ship_name", "ship_city", "ship_region", "ship_postal_code", "ship_country"]
+    headers = {}
+    for o in table(folder, "src_orders"):
+        o = dict(o)
+        o["customer_id"] = o["customer_id"].rstrip(" ") if o["customer_id"] is not None else None
+        headers[o["order_id"]] = {**{c: o[c] for c in header_cols}, "deleted": 0}
+    lines = {}
+    for d in distinct(table(folder, "src_order_details")):
+        lines[(d["order_id"], d["product_id"])] = {
+            "unit_price": d["unit_price"], "quantity": d["quantity"], "discount": disc(d["discount"]), "deleted": 0
+        }
+    changes = [c for c in table(folder, "cdc_changes") if c["operation"] in (1, 2, 4, 5)]
+    changes.sort(key=lambda c: (c["start_lsn"], c["seqval"]))
+    for c in changes:
+        deleted = 1 if c["operation"] == 1 else 0
+        if c["capture_instance"] == "dbo_Orders":
+            h = {col: c[col] for col in header_cols}
+            h["customer_id"] = h["customer_id"].rstrip(" ") if h["customer_id"] is not None else None
+            headers[c["order_id"]] = {**h, "deleted": deleted}
+        elif c["capture_instance"] == "dbo_Order_Details" and c["product_id"] is not None:
+            lines[(c["order_id"], c["product_id"])] = {
+                "unit_price": c["unit_price"], "quantity": c["quantity"], "discount": disc(c["discount"]), "deleted": deleted
+            }
+    out = {}
+    for (oid, pid), line in lines.items():
+        h = headers.get(oid)
+        if h is None:
+            continue
+        out[(oid, pid)] = {
+            "unit_price": line["unit_price"],
+            "quantity": line["quantity"],
+            "discount": line["discount"],
+            "freight": h["freight"],
+            "ship_name": h["ship_name"],
+            "order_date_key": int(h["order_date"].strftime("%Y%m%d")) if h["order_date"] else None,
+            "shipped_date_key": int(h["shipped_date"].strftime("%Y%m%d")) if h["shipped_date"] else None,
+            "is_deleted": 1 if (line["deleted"] or h["deleted"]) else 0,
+        }
+    return out
