@@ -698,8 +698,9 @@ def blob_extract_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     from starwright.plans.assets import extract_payload
     from starwright.sources.tables import latest_extract
 
-    latest = latest_extract(_sources(spark, source_dir).employees, ["employee_id"])
-    return extract_payload(latest.select("employee_id", "photo")).select("employee_id", "kind", "payload", "size_bytes")
+    photos = _sources(spark, source_dir).employees.select("employee_id", "extracted_on", "photo")
+    payloads = extract_payload(latest_extract(photos, ["employee_id"]).select("employee_id", "photo"))
+    return payloads.select("employee_id", "kind", "payload", "size_bytes")
 
 
 def build_object_catalog(spark: SparkSession, source_dir: str, root: str) -> DataFrame:

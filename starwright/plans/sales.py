@@ -69,12 +69,14 @@ def _name_or_unknown(id_col: str, matched: str, name, unknown: str):
 
 
 def customer_names(sources: Sources, as_of: dt.date) -> DataFrame:
-    latest = latest_extract(sources.customers, ["customer_id"], as_of)
+    latest = latest_extract(sources.customers.select("customer_id", "extracted_on", "company_name"), ["customer_id"], as_of)
     return latest.select("customer_id", F.col("company_name").alias("_customer_name"), F.lit(1).alias("_c_hit"))
 
 
 def employee_names(sources: Sources, as_of: dt.date) -> DataFrame:
-    latest = latest_extract(sources.employees, ["employee_id"], as_of)
+    latest = latest_extract(
+        sources.employees.select("employee_id", "extracted_on", "first_name", "last_name"), ["employee_id"], as_of
+    )
     return latest.select(
         "employee_id",
         F.concat_ws(" ", "first_name", "last_name").alias("_employee_name"),
@@ -83,7 +85,9 @@ def employee_names(sources: Sources, as_of: dt.date) -> DataFrame:
 
 
 def product_names(sources: Sources, as_of: dt.date) -> DataFrame:
-    latest = latest_extract(sources.products, ["product_id"], as_of)
+    latest = latest_extract(
+        sources.products.select("product_id", "extracted_on", "product_name", "category_id"), ["product_id"], as_of
+    )
     categories = sources.categories.select("category_id", F.col("category_name").alias("_category_name"))
     return latest.select(
         "product_id", F.col("product_name").alias("_product_name"), "category_id", F.lit(1).alias("_p_hit")

@@ -159,7 +159,9 @@ class SalesWarehouse:
         after1 = merged.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r")
         current1 = after1.filter(F.col("is_current") == 1)
 
-        reports = latest_extract(self.sources.employees, ["employee_id"], day).select("employee_id", "reports_to")
+        reports = latest_extract(
+            self.sources.employees.select("employee_id", "extracted_on", "reports_to"), ["employee_id"], day
+        ).select("employee_id", "reports_to")
         managers = current1.select(F.col("employee_id").alias("_mgr_id"), F.col("employee_key").alias("_mgr_key"))
         resolved = current1.join(reports, "employee_id", "left").join(
             managers, F.col("reports_to") == F.col("_mgr_id"), "left"

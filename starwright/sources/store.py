@@ -49,9 +49,23 @@ class TableStore:
             df = df.filter(F.col("version") < F.lit(before))
         return df
 
-    def latest(self, name: str, schema: StructType, key: list[str], before: int | None = None) -> DataFrame:
-        """The visible row of each key: its highest version (loads before ``before``)."""
+    def latest(
+        self,
+        name: str,
+        schema: StructType,
+        key: list[str],
+        before: int | None = None,
+        only: DataFrame | None = None,
+    ) -> DataFrame:
+        """The visible row of each key: its highest version (loads before ``before``).
+
+        ``only`` (a frame of key columns) restricts the read to those keys before
+        versions are collapsed, so touching a few keys of a large table does not
+        rank the whole history.
+        """
         rows = self.history(name, schema, before)
+        if only is not None:
+            rows = rows.join(only.select(*only.columns).distinct(), only.columns, "left_semi")
         rank = Window.partitionBy(*key).orderBy(F.col("version").desc())
         return rows.withColumn("_rank", F.row_number().over(rank)).filter("_rank = 1").drop("_rank", "version")
 

@@ -85,8 +85,13 @@ class Sources:
 
     @property
     def order_details(self) -> DataFrame:
-        """Order lines; an exactly repeated row (a re-sent chunk) counts once."""
-        return self.table("src_order_details").distinct()
+        """Order lines; an exactly repeated row (a re-sent chunk) counts once.
+
+        The lines are hash-partitioned by order first: the de-duplication is then
+        local to each partition and the join to the order headers reuses the
+        same partitioning, so the largest table is shuffled once.
+        """
+        return self.table("src_order_details").repartition("order_id").distinct()
 
     @property
     def cdc_changes(self) -> DataFrame:
