@@ -75,14 +75,20 @@ def test_stream_survives_restart_and_replay(spark, sf001, tmp_path):
     run_to_end(start_fact_stream(wh, read_records(spark, str(feed)), checkpoint))
     pq.write_table(parts[1], feed / "part-1.parquet")
     # The same records sent again after a restart, at later offsets: a replay.
-    replay = parts[1].slice(0, 200)
-    offsets = [o + 1_000_000 for o in replay.column("kafka_offset").to_pylist()]
+    import datetime as dt
+
     import pyarrow as pa
 
+    replay = parts[1].slice(0, 200)
+    offsets = [o + 1_000_000 for o in replay.column("kafka_offset").to_pylist()]
+    later = [t + dt.timedelta(hours=1) for t in replay.column("kafka_ts").to_pylist()]
     replay = replay.set_column(replay.schema.get_field_index("kafka_offset"), "kafka_offset", pa.array(offsets, pa.int64()))
+    replay = replay.set_column(replay.schema.get_field_index("kafka_ts"), "kafka_ts", pa.array(later, replay.schema.field("kafka_ts").type))
     pq.write_table(replay, feed / "part-1r.parquet")
     run_to_end(start_fact_stream(wh, read_records(spark, str(feed)), checkpoint))
     pq.write_table(parts[2], feed / "part-2.parquet")
     run_to_end(start_fact_stream(wh, read_records(spark, str(feed)), checkpoint))
-    once = business_rows(jobs.stream_fact_apply(spark, sf001))
-    assert rows_equal(business_rows(wh.fact()), once)
+    once = jobs.stream_fact_apply(spark, sf001)
+    assert rows_equal(business_rows(wh.fact()), business_rows(once))
+    stamps = lambda df: [tuple(r) for r in df.select("order_id", "product_id", "inserted_at").collect()]
+    assert rows_equal(stamps(wh.fact()), stamps(once))
