@@ -189,6 +189,11 @@ def kpi_days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.days_to_ship(_orders(spark, source_dir))
 
 
+def kpi_on_time_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of shipped orders that left by their required date, per order month."""
+    return kpis.on_time_shipping(_orders(spark, source_dir))
+
+
 def kpi_shipped_vs_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.shipped_vs_pending(_orders(spark, source_dir))
 

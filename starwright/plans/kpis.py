@@ -310,6 +310,18 @@ def days_to_ship(orders: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def on_time_shipping(orders: DataFrame) -> DataFrame:
+    """Per order month: shipped orders, those shipped by their required date, and the share in percent."""
+    shipped = _month(orders.filter(F.col("shipped_date").isNotNull()))
+    on_time = F.col("required_date").isNotNull() & (F.col("shipped_date") <= F.col("required_date"))
+    monthly = shipped.groupBy("month").agg(
+        F.count(F.lit(1)).cast("long").alias("shipped"), F.count_if(on_time).cast("long").alias("on_time")
+    )
+    return monthly.select(
+        "month", "shipped", "on_time", (F.col("on_time") * 100.0 / F.col("shipped")).alias("pct_on_time")
+    ).orderBy("month")
+
+
 def shipped_vs_pending(orders: DataFrame) -> DataFrame:
     return orders.agg(
         F.count("shipped_date").cast("long").alias("shipped"),
@@ -325,3 +337,8 @@ def days_to_ship_by_shipper(orders: DataFrame) -> DataFrame:
         .agg(F.round(F.avg(_days(shipped).cast("double")), 1).alias("avg_days"))
         .orderBy("avg_days", F.asc_nulls_last("shipper_name"))
     )
+
+
+def last_value(series: DataFrame, value: str, order: str) -> DataFrame:
+    """The series' last non-NULL value, the number a KPI tile shows."""
+    return series.filter(F.col(value).isNotNull()).agg(F.max_by(value, order).alias(value))

@@ -212,3 +212,9 @@ SELECT coalesce(s.company_name, 'Unknown') AS shipper_name,
 FROM ow LEFT JOIN src_shippers s ON ow.ship_via = s.shipper_id
 WHERE ow.shipped_date IS NOT NULL AND ow.ship_via IS NOT NULL
 GROUP BY 1"""
+
+ON_TIME_SHIPPING_SQL = LINES_CTE + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS shipped,
+       count(*) FILTER (WHERE required_date IS NOT NULL AND shipped_date <= required_date) AS on_time,
+       100.0 * count(*) FILTER (WHERE required_date IS NOT NULL AND shipped_date <= required_date) / count(*) AS pct_on_time
+FROM ow WHERE shipped_date IS NOT NULL GROUP BY 1"""

@@ -2,9 +2,9 @@
 
 The batch functions answer a range ``[as_of - span, as_of)``. The streaming
 variants of the per-minute panels aggregate tumbling minute windows with an
-event-time watermark (monitoring only; the fact path never drops late data),
-emitting each window once it is complete; their final rows equal the batch
-answer over the same events.
+event-time watermark (monitoring only; the fact path never drops late data):
+windows are emitted as they change and leave the state once the watermark
+passes them; the final rows equal the batch answer over the same events.
 """
 
 from __future__ import annotations
@@ -80,6 +80,37 @@ def minute_windows(events: DataFrame, lateness: str = "2 minutes") -> DataFrame:
     )
 
 
+def start_minute_windows(events: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Maintain per-minute windows from an event stream.
+
+    Output mode ``update`` emits each window whenever it changes; every
+    micro-batch is stored as its own version (a retry overwrites it), and
+    ``read_minute_windows`` keeps the newest version of each window. Windows
+    older than the watermark are final and leave the state.
+    """
+    from starwright.sources.store import TableStore
+
+    store = TableStore(events.sparkSession, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.write("minute_windows", batch, batch_id)
+
+    writer = minute_windows(events).writeStream.outputMode("update").foreachBatch(handle).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_minute_windows(spark, root: str) -> DataFrame:
+    """The newest state of every minute window written by ``start_minute_windows``."""
+    from starwright.plans.model import schema
+    from starwright.sources.store import TableStore
+
+    sch = schema("minute timestamp, op string, events long, latency_sum double, latency_n long")
+    return TableStore(spark, root).latest("minute_windows", sch, ["minute", "op"])
+
+
 def events_per_minute_from_windows(windows: DataFrame, as_of: dt.datetime, k: int = 5, span: dt.timedelta = HOUR) -> DataFrame:
     """The per-minute op panel computed from closed minute windows (a stream's output)."""
     recent = windows.filter((F.col("minute") >= F.lit(as_of - span)) & (F.col("minute") < F.lit(as_of)))

@@ -44,6 +44,7 @@ CASES = {
     "kpi_days_to_ship": kpis_sql.DAYS_TO_SHIP_SQL,
     "kpi_shipped_vs_pending": kpis_sql.SHIPPED_VS_PENDING_SQL,
     "kpi_days_to_ship_by_shipper": kpis_sql.DAYS_TO_SHIP_BY_SHIPPER_SQL,
+    "kpi_on_time_shipping": kpis_sql.ON_TIME_SHIPPING_SQL,
 }
 
 

@@ -165,3 +165,34 @@ def test_freight_counts_once_per_order(spark):
         "order_id long, order_date date, unit_price decimal(19,4), quantity int, discount decimal(5,4)",
     )
     assert kpis.revenue_by_month(lines).first().revenue == pytest.approx(440.0)
+
+
+def test_minute_windows_from_a_stream_equal_the_batch_panels(spark, sf001, tmp_path):
+    from starwright import jobs
+    from starwright.plans import monitoring
+    from starwright.streaming.consumer import read_records
+    from starwright.streaming.messages import mirrored_events, parse_messages
+    from tests.conftest import rows_equal
+
+    from starwright.sources.tables import Sources
+
+    folder, glob = Sources(spark, sf001).stream_location("change_messages")
+    events = mirrored_events(parse_messages(read_records(spark, folder, file_glob=glob)))
+    query = monitoring.start_minute_windows(events, str(tmp_path / "w"), str(tmp_path / "c"))
+    query.awaitTermination()
+    windows = monitoring.read_minute_windows(spark, str(tmp_path / "w"))
+    batch = jobs.mon_events_per_minute(spark, sf001)
+    streamed = monitoring.events_per_minute_from_windows(windows, jobs.OPS_AS_OF)
+    assert rows_equal([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
+    lat_batch = jobs.mon_latency_over_time(spark, sf001)
+    lat_stream = monitoring.latency_from_windows(windows, jobs.OPS_AS_OF)
+    assert rows_equal([tuple(r) for r in lat_stream.collect()], [tuple(r) for r in lat_batch.collect()])
+
+
+def test_last_value_reduce(spark):
+    from starwright.plans.kpis import last_value
+
+    series = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 2, 1), 5.0), (dt.date(2024, 3, 1), None)], "month date, v double"
+    )
+    assert last_value(series, "v", "month").first()[0] == 5.0
