@@ -12,11 +12,33 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starwright.plans import kpis
+from pyspark.sql import functions as F
+
+from starwright.functions.columns import as_hex
+from starwright.operators import keys as key_ops
+from starwright.operators import scd
+from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
+from starwright.plans import assets, kpis, model, monitoring, operations
+from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
+from starwright.plans.changes import run_cdc_batch, seed_state
 from starwright.plans.sales import orders_with_lines, sales_lines, with_names
-from starwright.session import configure
-from starwright.sources.tables import Sources
+from starwright.plans.staging import extract_to_staging
+from starwright.plans.warehouse import SalesWarehouse, control_totals
+from starwright.session import configure, scratch_folder
+from starwright.sources.objects import read_json_catalog, write_json_catalog, write_objects
+from starwright.sources.store import TableStore
+from starwright.sources.tables import Sources, extract_of_day, latest_extract
+from starwright.streaming.consumer import (
+    STREAM_LOAD_BASE,
+    read_records,
+    run_to_end,
+    start_event_mirror,
+    start_fact_stream,
+    start_outcome_log,
+    start_router,
+)
+from starwright.streaming.messages import mirrored_events, outcomes, parse_messages
+from starwright.streaming.publish import read_published, start_publisher
 
 REPORT_START = dt.date(2022, 1, 1)
 REPORT_END = dt.date(2024, 3, 31)
@@ -211,9 +233,6 @@ INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0, tzinfo=dt.timezone.utc)
 
 def open_warehouse(spark: SparkSession, source_dir: str, purpose: str):
     """A new, empty warehouse for ``source_dir`` under the session's checkpoint root."""
-    from starwright.plans.warehouse import SalesWarehouse
-    from starwright.session import scratch_folder
-
     sources = _sources(spark, source_dir)
     return SalesWarehouse(spark, sources, scratch_folder(spark, purpose), SNAPSHOT_DAY)
 
@@ -233,29 +252,21 @@ def build_initial_fact(spark: SparkSession, source_dir: str, purpose: str):
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-geography"), tables=("geography",))
     return model.GEOGRAPHY.conform(wh.visible(model.GEOGRAPHY))
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-suppliers"), tables=("geography", "suppliers"))
     return model.SUPPLIERS.conform(wh.visible(model.SUPPLIERS))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-customer"), tables=("geography", "customers"))
     return model.CUSTOMERS.conform(wh.visible(model.CUSTOMERS))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(
         open_warehouse(spark, source_dir, "dim-products"), tables=("geography", "suppliers", "products")
     )
@@ -263,22 +274,16 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-employees"), tables=("geography", "employees"))
     return model.EMPLOYEES.conform(wh.visible(model.EMPLOYEES))
 
 
 def dim_territories(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-territories"), EXTRACT_DAYS[:1], ("territories",))
     return model.TERRITORIES.conform(wh.visible(model.TERRITORIES))
 
 
 def dim_shippers(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import model
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "dim-shippers"), EXTRACT_DAYS[:1], ("shippers",))
     return model.SHIPPERS.conform(wh.visible(model.SHIPPERS))
 
@@ -301,10 +306,6 @@ def star_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the source snapshot next to those of the loaded fact."""
-    from pyspark.sql import functions as F
-
-    from starwright.plans import model
-    from starwright.plans.warehouse import control_totals
 
     wh = build_initial_fact(spark, source_dir, "reconcile-totals")
     source_lines = wh.snapshot_lines()
@@ -329,9 +330,6 @@ def reconcile_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholders made by the initial fact load that the third extract day heals."""
-    from pyspark.sql import functions as F
-
-    from starwright.plans import model
 
     wh = build_initial_fact(spark, source_dir, "reconcile-inferred")
     heal_load = wh.load_day(EXTRACT_DAYS[2])
@@ -358,8 +356,6 @@ CDC_LOAD_TIME = dt.datetime(2024, 5, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 def build_cdc_ready(spark: SparkSession, source_dir: str, purpose: str):
     """The initial fact plus the header and line state the change loads start from."""
-    from starwright.plans.changes import seed_state
-
     wh = build_initial_fact(spark, source_dir, purpose)
     seed_state(wh, wh.last_load, INITIAL_LOAD_TIME)
     return wh
@@ -367,16 +363,12 @@ def build_cdc_ready(spark: SparkSession, source_dir: str, purpose: str):
 
 def cdc_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact after one incremental load of every change after the snapshot cursor."""
-    from starwright.plans.changes import run_cdc_batch
-
     wh = build_cdc_ready(spark, source_dir, "cdc-incremental")
     run_cdc_batch(wh, wh.sources.cdc_changes, CDC_LOAD_TIME)
     return wh.fact().drop("inserted_at")
 
 
 def cdc_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.operators.cdc import range_scan
-
     return range_scan(_sources(spark, source_dir).cdc_changes, CDC_SCAN_LO, CDC_SCAN_HI)
 
 
@@ -385,18 +377,12 @@ CDC_SCAN_HI = bytes.fromhex("0006c480000000000000")
 
 
 def cdc_decode_op(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.operators.cdc import decoded_changes
-
     changes = decoded_changes(_sources(spark, source_dir).cdc_changes)
     return changes.select("capture_instance", "start_lsn", "seqval", "order_id", "product_id", "op")
 
 
 def cdc_net_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Last change per header and per line over the whole change table."""
-    from pyspark.sql import functions as F
-
-    from starwright.functions.columns import as_hex
-    from starwright.operators.cdc import decoded_changes, latest_per_key
 
     changes = decoded_changes(_sources(spark, source_dir).cdc_changes).select(
         "capture_instance",
@@ -425,17 +411,13 @@ def cdc_net_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_version_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest extracted row of each customer (id without trailing blanks)."""
-    from starwright.sources.tables import latest_extract
-
     return latest_extract(_sources(spark, source_dir).customers.distinct(), ["customer_id"])
 
 
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense keys 1, 2, ... for every distinct customer id, ascending by code point."""
-    from starwright.operators.keys import assign_surrogate_keys as assign
-
     ids = _sources(spark, source_dir).customers.select("customer_id").distinct()
-    return assign(ids, ["customer_id"], "customer_key", 0)
+    return key_ops.assign_surrogate_keys(ids, ["customer_id"], "customer_key", 0)
 
 
 CHANGE_DETECT_OLD = dt.date(2024, 4, 29)
@@ -454,21 +436,14 @@ CHANGE_DETECT_TRACKED = [
 
 def change_detect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of one extract against the previous one: new, missing, changed or unchanged."""
-    from starwright.operators.scd import change_detect as detect
-    from starwright.sources.tables import extract_of_day
-
     customers = _sources(spark, source_dir).customers
     old = extract_of_day(customers, CHANGE_DETECT_OLD)
     new = extract_of_day(customers, CHANGE_DETECT_NEW)
-    return detect(old, new, ["customer_id"], CHANGE_DETECT_TRACKED)
+    return scd.change_detect(old, new, ["customer_id"], CHANGE_DETECT_TRACKED)
 
 
 def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Placeholder customers for ids that orders name but no extract up to the snapshot day holds."""
-    from pyspark.sql import functions as F
-
-    from starwright.operators.scd import infer_members as infer
-    from starwright.plans import model
 
     sources = _sources(spark, source_dir)
     known = sources.customers.filter(F.col("extracted_on") <= F.lit(SNAPSHOT_DAY)).select("customer_id").distinct()
@@ -476,7 +451,7 @@ def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(0).cast("long").alias("customer_key"), "customer_id", F.lit(1).alias("is_current"), F.lit(0).alias("is_inferred")
     )
     members = model.CUSTOMERS.conform(members)
-    rows = infer(model.CUSTOMERS, sources.orders.select("customer_id"), members, SNAPSHOT_DAY, 0)
+    rows = scd.infer_members(model.CUSTOMERS, sources.orders.select("customer_id"), members, SNAPSHOT_DAY, 0)
     return rows.drop("customer_key")
 
 
@@ -484,17 +459,11 @@ def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_folder(spark: SparkSession, purpose: str) -> str:
-    from starwright.session import scratch_folder
-
     return scratch_folder(spark, purpose)
 
 
 def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the change table as messages to a folder sink and read them back."""
-    from starwright.sources.store import TableStore
-    from starwright.streaming.consumer import run_to_end
-    from starwright.streaming.publish import read_published, start_publisher
-
     sources = _sources(spark, source_dir)
     root = _stream_folder(spark, "publish")
     schema = sources.cdc_changes.schema
@@ -507,8 +476,6 @@ def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _projection_stream(spark: SparkSession, source_dir: str, purpose: str, starter) -> DataFrame:
-    from starwright.streaming.consumer import read_records, run_to_end
-
     sources = _sources(spark, source_dir)
     root = _stream_folder(spark, purpose)
     folder, glob = sources.stream_location("change_messages")
@@ -518,27 +485,19 @@ def _projection_stream(spark: SparkSession, source_dir: str, purpose: str, start
 
 
 def stream_parse_route(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.streaming.consumer import start_router
-
     return _projection_stream(spark, source_dir, "route", start_router)
 
 
 def stream_outcome_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.streaming.consumer import start_outcome_log
-
     return _projection_stream(spark, source_dir, "outcomes", start_outcome_log).drop("processed_date")
 
 
 def stream_event_mirror(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.streaming.consumer import start_event_mirror
-
     return _projection_stream(spark, source_dir, "mirror", start_event_mirror)
 
 
 def build_streamed_fact(spark: SparkSession, source_dir: str, purpose: str):
     """The initial fact kept current by the message stream (run to the end of the topics)."""
-    from starwright.streaming.consumer import read_records, run_to_end, start_fact_stream
-
     wh = build_cdc_ready(spark, source_dir, purpose)
     folder, glob = wh.sources.stream_location("change_messages")
     records = read_records(spark, folder, file_glob=glob)
@@ -552,10 +511,6 @@ def stream_fact_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_dim_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers expired by delete messages, starting from the first two extract days."""
-    from pyspark.sql import functions as F
-
-    from starwright.plans import model
-    from starwright.streaming.consumer import STREAM_LOAD_BASE, read_records, run_to_end, start_fact_stream
 
     wh = build_dimensions(open_warehouse(spark, source_dir, "stream-suppliers"), EXTRACT_DAYS[:2], ("geography", "suppliers"))
     folder, glob = wh.sources.stream_location("change_messages")
@@ -584,100 +539,68 @@ def streamed_warehouse(spark: SparkSession, source_dir: str):
 
 
 def _live(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return streamed_warehouse(spark, source_dir).fact().filter(F.col("is_deleted") == 0)
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows the event mirror writes, derived in batch from the same records."""
-    from starwright.streaming.messages import mirrored_events, parse_messages
-
     return mirrored_events(parse_messages(_sources(spark, source_dir).change_messages))
 
 
 def _outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.streaming.messages import outcomes, parse_messages
-
     return outcomes(parse_messages(_sources(spark, source_dir).change_messages))
 
 
 def ops_live_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.live_line_count(_live(spark, source_dir))
 
 
 def ops_rows_last_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.rows_since(_live(spark, source_dir), OPS_AS_OF, dt.timedelta(hours=1))
 
 
 def ops_rows_last_5min(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.rows_since(_live(spark, source_dir), OPS_AS_OF, dt.timedelta(minutes=5))
 
 
 def ops_last_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.last_ingest(_live(spark, source_dir))
 
 
 def ops_rows_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.rows_per_minute(_live(spark, source_dir), OPS_AS_OF)
 
 
 def ops_latest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     wh = streamed_warehouse(spark, source_dir)
     return operations.latest_lines(wh.star_flatten())
 
 
 def ops_avg_latency(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.avg_latency(_events(spark, source_dir), OPS_AS_OF, "1 minute")
 
 
 def ops_events_by_op(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import operations
-
     return operations.events_by_op(_events(spark, source_dir), OPS_AS_OF)
 
 
 def mon_events_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import monitoring
-
     return monitoring.events_per_minute(_events(spark, source_dir), OPS_AS_OF)
 
 
 def mon_events_by_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import monitoring
-
     return monitoring.events_by_table(_events(spark, source_dir), OPS_AS_OF)
 
 
 def mon_latency_over_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import monitoring
-
     return monitoring.latency_over_time(_events(spark, source_dir), OPS_AS_OF)
 
 
 def mon_error_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import monitoring
-
     return monitoring.error_count(_outcomes(spark, source_dir), OPS_AS_OF)
 
 
 def mon_recent_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.plans import monitoring
-
     return monitoring.recent_events(_events(spark, source_dir), OPS_AS_OF)
 
 
@@ -691,18 +614,12 @@ ASSET_CONTENT_TYPE = "image/bmp"
 
 def staging_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the eleven staging tables with the snapshot day's extracts and log each load."""
-    from starwright.plans.staging import extract_to_staging
-    from starwright.session import scratch_folder
-
     audit = extract_to_staging(_sources(spark, source_dir), SNAPSHOT_DAY, scratch_folder(spark, "staging"))
     return audit.select("table_name", "load_type", "rows_loaded", "status")
 
 
 def blob_extract_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each employee's latest photo, unwrapped and labelled real or fallback."""
-    from starwright.plans.assets import extract_payload
-    from starwright.sources.tables import latest_extract
-
     photos = _sources(spark, source_dir).employees.select("employee_id", "extracted_on", "photo")
     payloads = extract_payload(latest_extract(photos, ["employee_id"]).select("employee_id", "photo"))
     return payloads.select("employee_id", "kind", "payload", "size_bytes")
@@ -710,10 +627,6 @@ def blob_extract_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_object_catalog(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Write each real photo as an object under ``root/objects`` and the catalog as JSON under ``root/catalog``."""
-    from pyspark.sql import functions as F
-
-    from starwright.plans.assets import CATALOG_SCHEMA, latest_uploads, object_records
-    from starwright.sources.objects import read_json_catalog, write_json_catalog, write_objects
 
     payloads = blob_extract_payload(spark, source_dir)
     records = object_records(payloads, ASSET_PREFIX, ASSET_EXTENSION, ASSET_BASE_URL, ASSET_CONTENT_TYPE).cache()
@@ -725,28 +638,20 @@ def build_object_catalog(spark: SparkSession, source_dir: str, root: str) -> Dat
 
 
 def object_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starwright.session import scratch_folder
-
     catalog = build_object_catalog(spark, source_dir, scratch_folder(spark, "assets"))
     return catalog.drop("uploaded_at")
 
 
 def build_linked_employees(spark: SparkSession, source_dir: str):
     """Employees after all extract days, with photo links from the object catalog."""
-    from starwright.plans import model
-    from starwright.plans.assets import link_assets as link
-
     wh = build_dimensions(open_warehouse(spark, source_dir, "link-assets"), tables=("geography", "employees"))
     catalog = build_object_catalog(spark, source_dir, f"{wh.store.root}/_assets")
     v = wh.begin_load()
-    wh.store.write(model.EMPLOYEES.name, link(wh.visible(model.EMPLOYEES, v), catalog), v)
+    wh.store.write(model.EMPLOYEES.name, assets.link_assets(wh.visible(model.EMPLOYEES, v), catalog), v)
     return wh, v
 
 
 def link_assets(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from starwright.plans import model
 
     wh, v = build_linked_employees(spark, source_dir)
     written = wh.store.history(model.EMPLOYEES.name, model.EMPLOYEES.schema).filter(F.col("version") == v)
@@ -755,9 +660,6 @@ def link_assets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kpi_employee_directory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current employees with full name, title and photo link, by id."""
-    from pyspark.sql import functions as F
-
-    from starwright.plans import model
 
     wh, _ = build_linked_employees(spark, source_dir)
     current = wh.current(model.EMPLOYEES)

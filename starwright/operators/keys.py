@@ -85,9 +85,3 @@ def assign_surrogate_keys(
         .withColumn(key_col, (F.col("_offset") + F.row_number().over(local)).cast("long"))
         .drop("_part", "_offset")
     )
-
-
-def max_key(dimension: DataFrame, key_col: str) -> int:
-    """The largest key in a dimension, 0 when empty (one scalar to the driver)."""
-    value = dimension.agg(F.max(key_col)).first()[0]
-    return int(value) if value is not None else 0
