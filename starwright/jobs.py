@@ -357,7 +357,9 @@ CDC_LOAD_TIME = dt.datetime(2024, 5, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
 def build_cdc_ready(spark: SparkSession, source_dir: str, purpose: str):
     """The initial fact plus the header and line state the change loads start from."""
     wh = build_initial_fact(spark, source_dir, purpose)
-    seed_state(wh, wh.last_load, INITIAL_LOAD_TIME)
+    v = wh.begin_load()
+    seed_state(wh, v, INITIAL_LOAD_TIME)
+    wh.finish_load(v)
     return wh
 
 
@@ -648,6 +650,7 @@ def build_linked_employees(spark: SparkSession, source_dir: str):
     catalog = build_object_catalog(spark, source_dir, f"{wh.store.root}/_assets")
     v = wh.begin_load()
     wh.store.write(model.EMPLOYEES.name, assets.link_assets(wh.visible(model.EMPLOYEES, v), catalog), v)
+    wh.finish_load(v)
     return wh, v
 
 

@@ -50,7 +50,7 @@ class SalesWarehouse:
         self.sources = sources
         self.store = TableStore(spark, root)
         self.order_snapshot_day = order_snapshot_day
-        self.last_load = 0
+        self.last_load = self.store.last_committed()
 
     # -- reading ----------------------------------------------------------------------
 
@@ -69,9 +69,13 @@ class SalesWarehouse:
         return self.store.latest(model.BRIDGE, model.BRIDGE_SCHEMA, ["employee_key", "territory_key"], before)
 
     def begin_load(self) -> int:
-        self.last_load += 1
+        """The next load number: one after the last finished load, so a failed load is redone under its number."""
+        self.last_load = max(self.last_load, self.store.last_committed()) + 1
         return self.last_load
 
+    def finish_load(self, version: int) -> None:
+        self.store.commit(version)
+
     def _write(self, spec_or_name, delta: DataFrame, version: int) -> None:
         name = spec_or_name.name if isinstance(spec_or_name, DimensionSpec) else spec_or_name
         self.store.write(name, delta, version)
@@ -94,6 +98,7 @@ class SalesWarehouse:
         for name, step in steps:
             if tables is None or name in tables:
                 step(day, v)
+        self.finish_load(v)
         return v
 
     def _geo_key(self, df: DataFrame, mapping: dict[str, str], v: int) -> DataFrame:
@@ -285,6 +290,7 @@ class SalesWarehouse:
         keyed = self.infer_and_lookup(lines, self.order_snapshot_day, v)
         self._write(model.FACT, self.fact_rows(keyed, load_time), v)
         self.seed_cursor("batch", snapshot_lsn, load_time, v)
+        self.finish_load(v)
         return v
 
     def seed_cursor(self, reader: str, lsn: str, at: dt.datetime, v: int) -> None:
@@ -292,7 +298,9 @@ class SalesWarehouse:
         self._write(model.CURSOR, row, v)
 
     def cursor(self, reader: str) -> str | None:
-        rows = self.store.latest(model.CURSOR, model.CURSOR_SCHEMA, ["reader"]).filter(F.col("reader") == reader)
+        rows = self.store.latest(model.CURSOR, model.CURSOR_SCHEMA, ["reader"], self.last_load + 1).filter(
+            F.col("reader") == reader
+        )
         first = rows.select("last_lsn").first()
         return first[0] if first else None
 

@@ -4,6 +4,11 @@ Every table is append-only and partitioned by ``version``, one increasing load
 number. Load ``n`` reads the rows of loads before ``n`` and replaces only the
 partition ``version=n``, so a retried load overwrites its own output and never
 touches earlier loads. The visible row of a key is its highest version.
+
+A load touches several tables and Parquet has no multi-table transaction, so a
+finished load is recorded in the ``_loads`` table last. Readers that do not
+name a load read up to the last recorded one and never see a half-written
+load; a failed load is retried under the same number.
 """
 
 from __future__ import annotations
@@ -20,6 +25,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: set[str] = set()
+        self._committed: int | None = None
+
+    def last_committed(self) -> int:
+        """The highest finished load number (0 for a new store), read once per store object."""
+        if self._committed is None:
+            loads = self.versions("_loads")
+            self._committed = max(loads) if loads else 0
+        return self._committed
+
+    def commit(self, version: int) -> None:
+        """Record load ``version`` as finished; readers then see it."""
+        marker = self.spark.range(1).select(F.current_timestamp().alias("finished_at"))
+        self.write("_loads", marker, version)
+        self._committed = max(self.last_committed(), version)
 
     def exists(self, name: str) -> bool:
         """Whether a table folder exists (checked through the PyArrow filesystem of the root)."""
@@ -39,14 +58,18 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def history(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """All stored rows of ``name`` (with ``version``), optionally of loads before ``before``."""
+        """Stored rows of ``name`` (with ``version``) of loads before ``before``.
+
+        Without ``before``, rows of every finished load.
+        """
         full = StructType(list(schema.fields) + [StructField("version", LongType())])
         if self.exists(name):
             df = self.spark.read.schema(full).parquet(self.path(name))
         else:
             df = self.spark.createDataFrame([], full)
-        if before is not None:
-            df = df.filter(F.col("version") < F.lit(before))
+        if before is None:
+            before = self.last_committed() + 1
+        df = df.filter(F.col("version") < F.lit(before))
         return df
 
     def latest(

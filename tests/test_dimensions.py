@@ -52,3 +52,17 @@ def test_rerun_of_a_load_writes_nothing(spark, sf001):
         written = wh.store.history(spec.name, spec.schema).filter(F.col("version") == again).count()
         assert written == 0, spec.name
     assert wh.store.history(model.BRIDGE, model.BRIDGE_SCHEMA).filter(F.col("version") == again).count() == 0
+
+
+def test_readers_skip_an_unfinished_load(spark, sf001):
+    from starwright.plans import model as m
+
+    wh = jobs.open_warehouse(spark, sf001, "unfinished")
+    wh.load_day(jobs.EXTRACT_DAYS[0], ("geography",))
+    seen = wh.visible(m.GEOGRAPHY).count()
+    v = wh.begin_load()
+    wh._load_geography(jobs.EXTRACT_DAYS[1], v)
+    assert wh.visible(m.GEOGRAPHY).count() == seen
+    assert wh.visible(m.GEOGRAPHY, v + 1).count() > seen
+    wh.finish_load(v)
+    assert wh.visible(m.GEOGRAPHY).count() > seen
