@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starwright.llm.common import map_texts
 
 # Bounds of the labelled sample that the field is fitted to, drawn per label by hash.
-TRAIN_DOCS_PER_LABEL = 2_500
+TRAIN_DOCS_PER_LABEL = 1_500
 TRAIN_DOC_CHARS = 10_000
 BEGINNINGS = range(4, 9)
 SEED_ODDS = 3.0
@@ -116,16 +116,19 @@ def _telling_forms(docs: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
     A form needs enough different words after it, so that a passage copied between toxic
     documents does not make all its words telling.
     """
-    seen, followers = [Counter(), Counter()], {}
-    for words, label in zip(docs, toxic):
-        seen[label].update({f for w in set(words) for f in forms(w)})
-        for word, after in zip(words, words[1:] + [b""]) if label else ():
-            for f in forms(word):
-                followers.setdefault(f, set()).add(after)
     n = np.bincount(toxic, minlength=2) + 1
     least = max(3, SUPPORT * n[1])
-    return {f for f, after in followers.items() if len(after) >= least
-            and np.log((seen[1][f] / n[1]) / ((seen[0][f] + 0.5) / n[0])) >= SEED_ODDS}
+    held = lambda label: ({f for w in set(words) for f in forms(w)} for words, y in zip(docs, toxic) if y == label)
+    common = Counter(f for found in held(1) for f in found)
+    common = {f: k for f, k in common.items() if k >= least}
+    clean = Counter(f for found in held(0) for f in found if f in common)
+    telling = {f for f, k in common.items() if np.log((k / n[1]) / ((clean[f] + 0.5) / n[0])) >= SEED_ODDS}
+    followers = {f: set() for f in telling}
+    for words, label in zip(docs, toxic):
+        for word, after in zip(words, words[1:] + [b""]) if label else ():
+            for f in telling.intersection(forms(word)):
+                followers[f].add(after)
+    return {f for f, after in followers.items() if len(after) >= least}
 
 
 def fit(rows: list[tuple[str, int]], steps: int = 30, rate: float = 0.5) -> Field:
@@ -188,16 +191,14 @@ def held_out(doc_id="doc_id"):
 def train(docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAIN_DOCS_PER_LABEL) -> Field:
     """Fit the field to a bounded sample of labelled documents that are not held out.
 
-    Up to ``docs_per_label`` documents of each label with at most ``TRAIN_DOC_CHARS``
-    characters are taken, in the order of a hash of their ids.
+    Up to ``docs_per_label`` documents of each label are drawn in the order of a hash of
+    their ids; those with more than ``TRAIN_DOC_CHARS`` characters are left out.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic")
-    pool = docs.select("doc_id", "text").where(F.length("text") <= TRAIN_DOC_CHARS).join(marked, "doc_id")
-    rows = []
-    for label in (0, 1):
-        drawn = pool.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(docs_per_label)
-        rows += [(r["text"], r["toxic"]) for r in drawn.collect()]
-    return fit(rows)
+    drawn = [marked.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(docs_per_label) for y in (0, 1)]
+    short = docs.select("doc_id", "text").where(F.length("text") <= TRAIN_DOC_CHARS)
+    rows = short.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "toxic")
+    return fit(sorted((r["text"], r["toxic"]) for r in rows.toLocalIterator()))
 
 
 def spans_of(text: str, numbers: np.ndarray) -> list[dict[str, int]]:
