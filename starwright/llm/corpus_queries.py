@@ -8,12 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, mixing, sharding, simhash, toxicity
+from starwright.llm import decontamination, licenses, mixing, quality, sharding, simhash, toxicity
 from starwright.llm.common import table
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 
 
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether rules and outlier detection keep it."""
+    return quality.judge(table(spark, source_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     docs = table(spark, source_dir, "documents")
@@ -53,3 +58,10 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def shard_placement(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard of every document."""
     return sharding.place(table(spark, source_dir, "documents").select("doc_id"), SHARDS)
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices of every document: how many lines carry one, and which licences they name."""
+    found = licenses.find_notices(table(spark, source_dir, "documents").select("doc_id", "text"))
+    names = F.array_sort(F.array_distinct(F.transform("license_lines", lambda m: m["license"])))
+    return found.select("doc_id", F.size("license_lines").alias("n_notices"), F.array_join(names, ",").alias("licenses"))
