@@ -7,7 +7,10 @@ sizes are close, so most lines are never compared with most templates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from starwright.llm.common import column
 
 LEAST_DICE = 0.8
+# Control characters but line ends, spaces and punctuation of the ASCII, Latin-1 and general punctuation blocks.
+PUNCTUATION = r"[\x00-\x09\x0B-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2000-\u206F]+"
 
 # Short notices in common use, by SPDX identifier.
 NOTICES: dict[str, Sequence[str]] = {
@@ -37,8 +42,8 @@ NOTICES: dict[str, Sequence[str]] = {
 
 
 def _lines(text: Column) -> Column:
-    """Normalised lines: lower case, letters and digits only, one space between words."""
-    return F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "), " ?\n ?")
+    """Normalised lines: lower case, without punctuation, one space between words."""
+    return F.split(F.regexp_replace(F.lower(text), PUNCTUATION, " "), "\n")
 
 
 def _pairs(line: Column) -> Column:
@@ -48,9 +53,24 @@ def _pairs(line: Column) -> Column:
     return F.array_distinct(F.get(words, F.lit(0)))
 
 
-def _pair_count(notice: str) -> int:
+def _notice_pairs(notice: str) -> list[str]:
+    """The set of word pairs of a notice, which is plain English text."""
     words = "".join(c.lower() if c.isalnum() else " " for c in notice).split()
-    return len(set(zip(words, words[1:])))
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+
+
+def _telling_words(templates: list[list[str]], least: float) -> list[str]:
+    """Words of which any matching text has at least one.
+
+    A match shares so many of a template's pairs that a few of them cannot all be absent.
+    Those with the longest words, the rarest as a rule, stand for the template.
+    """
+    chosen = set()
+    for pairs in templates:
+        needed = math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+        by_length = sorted(pairs, key=lambda p: -max(map(len, p.split())))
+        chosen |= {max(p.split(), key=len) for p in by_length[:len(pairs) - needed + 1]}
+    return sorted(chosen)
 
 
 def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, least: float = LEAST_DICE) -> DataFrame:
@@ -60,11 +80,10 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
     close licences the last by name is given. A column named ``license_lines`` in the
     input is replaced.
     """
-    named = [(name, notice) for name, texts in sorted(notices.items()) for notice in texts]
-    sizes = [_pair_count(notice) for _, notice in named]
+    named = [(name, _notice_pairs(notice)) for name, texts in sorted(notices.items()) for notice in texts]
     # A set of n pairs reaches the threshold with one of m pairs only if n lies between these shares of m.
     low, high = least / (2 - least), (2 - least) / least
-    templates = F.array(*[F.struct(F.lit(name).alias("name"), _pairs(_lines(F.lit(notice))[0]).alias("pairs")) for name, notice in named])
+    templates = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs")) for name, pairs in named])
 
     def compare(line: Column, number: Column, known: Column) -> Column:
         def closest(pairs: Column) -> Column:
@@ -76,11 +95,14 @@ def find_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES
         best = F.get(F.transform(F.array(_pairs(line)), closest), F.lit(0))
         return F.struct(number.alias("line"), best["license"].alias("license"), best["dice"].alias("dice"))
 
-    # Repeated pairs make a set smaller than the line, so only the lower bound holds for word counts.
-    long_enough = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= max(1, int(min(sizes) * low))
-    numbered = F.transform(_lines(F.coalesce(column("text"), F.lit(""))), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
+    text = F.coalesce(column("text"), F.lit(""))
+    words = _telling_words([pairs for _, pairs in named], least)
+    worth = reduce(or_, [F.contains(F.lower(text), F.lit(w)) for w in words])
+    numbered = F.transform(_lines(text), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
+    hopeful = lambda x: F.arrays_overlap(F.split(x["line"], " "), F.array(*map(F.lit, words)))
     found = F.transform(F.array(templates), lambda known: F.filter(
-        F.transform(F.filter(numbered, lambda x: long_enough(x["line"])), lambda x: compare(x["line"], x["i"], known)),
+        F.transform(F.filter(numbered, hopeful), lambda x: compare(x["line"], x["i"], known)),
         lambda m: m["license"].isNotNull()))
     kept = [column(c) for c in docs.columns if c != "license_lines"]
-    return docs.select(*kept, F.get(found, F.lit(0)).alias("license_lines"))
+    lines = F.when(worth, F.get(found, F.lit(0))).otherwise(F.array().cast("array<struct<line:int,license:string,dice:double>>"))
+    return docs.select(*kept, lines.alias("license_lines"))
