@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, licenses, mixing, quality, sharding, simhash, toxicity
+from starwright.llm import decontamination, licenses, mixing, quality, repeats, sharding, simhash, toxicity
 from starwright.llm.common import table
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
@@ -19,6 +19,11 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.judge(table(spark, source_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of what is left of it."""
+    return repeats.remove_repeats(table(spark, source_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document in a mixture that lifts small sources."""
     docs = table(spark, source_dir, "documents")
