@@ -72,18 +72,23 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", F.size("license_lines").alias("n_notices"), F.array_join(names, ",").alias("licenses"))
 
 
+def _is(kind: str):
+    return lambda span: span["kind"] == kind
+
+
 def _joined(spans) -> Column:
     """Spans as kind:start:end in order of start, then of the kinds' list, joined by commas."""
     kinds = F.array(*map(F.lit, privacy.KINDS))
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["kind"].alias("kind"), s["end"].alias("end"), s["start"].alias("low"))))
-    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["low"], s["end"])), ",")
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("order"), s["kind"].alias("kind"), s["end"].alias("end"))))
+    return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: what the patterns find, by kind, and all spans with those the tagger adds."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     found = privacy.find_personal_data(docs, privacy.train(docs))
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in privacy.KINDS]
+    counts = [F.size(F.filter("pattern_spans", _is(k))).cast("long").alias(f"n_{k}") for k in privacy.KINDS]
     return found.select(
         "doc.doc_id", *counts, F.sha2(_joined("pattern_spans"), 256).alias("base_sha256"),
         _joined(F.concat("pattern_spans", "added_spans")).alias("spans"))

@@ -2,15 +2,16 @@
 
 Every string of ``WINDOW`` bytes is a suffix of the corpus, looked at to that depth only.
 The suffixes are grouped by their digits, most significant first: a group of one is unique
-and leaves, and what is still together after the last pass repeats. Three things keep
-the passes small enough to shuffle:
+and leaves, and what is still together after the last pass repeats. Suffixes are not
+handled one by one, which would be many times the corpus:
 
 * The leading digit of a window is its block of ``BLOCK`` bytes with the smallest hash.
   Neighbouring windows mostly have the same one, so a stretch of them is one row.
-* The second digit is the whole text under the stretch. Where it was seen earlier, all
+* The next digit is the whole text under the stretch. Where it was seen earlier, all
   windows of the stretch repeat.
-* Only stretches that share their block but not their whole text with others are taken
-  apart into single windows for the last pass.
+* Stretches that share their block but not their whole text with others are cut into
+  shorter ones, at fixed distances from the block, and these go through the next pass,
+  down to single windows.
 
 Digits are 64-bit hashes, since only equality counts, not the order of the suffixes.
 """
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from starwright.llm.common import text_groups
 
 WINDOW = 100
-BLOCK = 40
+BLOCK = 32
+# Windows in a stretch after the first pass, pass by pass.
+SHORTER = (8, 1)
 _RANDOM = np.random.default_rng(20_240_131)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _BASES = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]
@@ -62,11 +65,14 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, first window start, number of windows, block hash and text hash of each stretch."""
+    """Text number, place, block hash and text hash of each stretch.
+
+    A place holds the first window's start, the block's distance from it and the number of windows.
+    """
     data, edges = _joined(texts)
     starts = [np.arange(a, b - WINDOW + 1) for a, b in zip(edges, edges[1:]) if b - a >= WINDOW]
     if not starts:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     start, first = np.concatenate(starts), Hashes(data, 0)
     at = np.arange(len(data) - BLOCK + 1)
     ranked = (first.between(at, at + BLOCK).view(np.uint64) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
@@ -80,34 +86,74 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     low, count, block = start[cut[:-1]], np.diff(cut), chosen[cut[:-1]]
     text = np.searchsorted(edges, low, "right") - 1
     whole = Hashes(data, 1).between(low, low + count - 1 + WINDOW)
-    return text, low - edges[text], count, first.between(block, block + BLOCK), whole
+    return text, _place(low - edges[text], block - low, count), first.between(block, block + BLOCK), whole
+
+
+def _place(start: np.ndarray, block: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return start << 24 | block << 16 | count << 8
+
+
+def shorter_stretches(text: bytes, places: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Place, block hash and text hash of the parts of at most ``size`` windows that stretches are cut into."""
+    data = np.frombuffer(text, np.uint8)
+    start, block, count = places >> 24, places >> 16 & 255, places >> 8 & 255
+    at = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    anchor = np.repeat(start + block, count)
+    part = (anchor - at) // size
+    first = np.append(True, (np.diff(part) != 0) | (np.diff(anchor) != 0))
+    low, anchor, part = at[first], anchor[first], part[first]
+    count = np.diff(np.append(np.flatnonzero(first), len(at)))
+    key = _mixed(Hashes(data, 0).between(anchor, anchor + BLOCK).view(np.uint64) + part.astype(np.uint64)).view(np.int64)
+    return _place(low, anchor - low, count), key, Hashes(data, 1).between(low, low + count - 1 + WINDOW)
+
+
+ROWS = "id long, place long, block long, whole long"
+ROWS_AT_A_TIME = 100_000
 
 
-def _stretch_rows(docs: DataFrame) -> DataFrame:
+def _batch(columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "place", "block", "whole"])
+
+
+def _stretch_rows(texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids, at = batch.column(0).to_numpy(), 0
             for group in text_groups(batch.column(1).to_pylist()):
-                text, low, count, block, whole = stretches([t.encode("utf-8", "replace") for t in group])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[at + text], low << 8 | count, block, whole)],
-                                                 names=["id", "place", "block", "whole"])
+                text, *found = stretches([t.encode("utf-8", "replace") for t in group])
+                yield _batch((ids[at + text], *found))
                 at += len(group)
 
-    return docs.mapInArrow(run, "id long, place long, block long, whole long")
+    return texts.mapInArrow(run, ROWS)
 
 
-def _window_rows(docs: DataFrame) -> DataFrame:
-    """Two hashes of every window in the listed stretches of each document."""
+def _shorter_rows(texts: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for batch in batches:
+            made, rows = [], 0
             for id_, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-                start = np.concatenate([np.arange(p >> 8, (p >> 8) + (p & 255)) for p in places])
-                made = [Hashes(data, i).between(start, start + WINDOW) for i in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), id_)), pa.array(start << 8 | 1), *map(pa.array, made)],
-                                                 names=["id", "place", "one", "two"])
+                found = shorter_stretches(text.encode("utf-8", "replace"), np.array(places), size)
+                made.append((np.full(len(found[0]), id_), *found))
+                rows += len(found[0])
+                if rows >= ROWS_AT_A_TIME:
+                    yield _batch(map(np.concatenate, zip(*made)))
+                    made, rows = [], 0
+            if made:
+                yield _batch(map(np.concatenate, zip(*made)))
+
+    return texts.mapInArrow(run, ROWS)
+
 
-    return docs.mapInArrow(run, "id long, place long, one long, two long")
+def _seen_earlier(rows: DataFrame) -> DataFrame:
+    """Per document the places that repeat, marked by 1 in the last digit, and those that need a closer look.
+
+    Stretches that share neither block nor text with others are gone.
+    """
+    here, in_block = F.struct("id", "place"), Window.partitionBy("block")
+    rows = rows.withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy("id", "place")))
+    rows = rows.withColumn("mixed", F.min("whole").over(in_block) != F.max("whole").over(in_block))
+    again = here != F.col("first")
+    return rows.where(again | F.col("mixed")).groupBy("id").agg(F.collect_set(F.col("place") + again.cast("long")).alias("places"))
 
 
 def _cut(docs: DataFrame) -> DataFrame:
@@ -117,8 +163,8 @@ def _cut(docs: DataFrame) -> DataFrame:
             for id_, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 data, edge = text.encode("utf-8", "replace"), np.zeros(len(text.encode("utf-8", "replace")) + 1, np.int64)
                 place = np.array(places or [], np.int64)
-                np.add.at(edge, place >> 8, 1)
-                np.add.at(edge, (place >> 8) + (place & 255) - 1 + WINDOW, -1)
+                np.add.at(edge, place >> 24, 1)
+                np.add.at(edge, (place >> 24) + (place >> 8 & 255) - 1 + WINDOW, -1)
                 gone = np.cumsum(edge)[:-1] > 0
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -141,17 +187,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     null_id = -(1 << 63)
     texts = docs.select(F.coalesce("doc_id", F.lit(null_id)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    here, order = F.struct("id", "place"), ["id", "place"]
-    rows = _stretch_rows(texts).withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy(*order)))
-    in_block = Window.partitionBy("block")
-    rows = rows.withColumn("mixed", F.min("whole").over(in_block) != F.max("whole").over(in_block))
-    rows = rows.withColumn("again", here != F.col("first")).where("again or mixed")
-    places = rows.groupBy("id").agg(
-        F.collect_set(F.when(F.col("again"), F.col("place"))).alias("repeated"),
-        F.collect_set(F.when(~F.col("again"), F.col("place"))).alias("open"))
-    windows = _window_rows(texts.join(places.where(F.size("open") > 0).select("id", "open"), "id").select("id", "text", "open"))
-    windows = windows.withColumn("first", F.first(here).over(Window.partitionBy("one", "two").orderBy(*order)))
-    single = windows.where(here != F.col("first")).groupBy("id").agg(F.collect_set("place").alias("places"))
-    found = places.select("id", F.col("repeated").alias("places")).union(single).groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    of_kind = lambda again: F.filter("places", lambda p: p % 2 == again)
+    places = _seen_earlier(_stretch_rows(texts))
+    repeated = places.select("id", of_kind(1).alias("places"))
+    for size in SHORTER:
+        unclear = places.select("id", of_kind(0).alias("places")).where(F.size("places") > 0)
+        places = _seen_earlier(_shorter_rows(texts.join(unclear, "id").select("id", "text", "places"), size))
+        repeated = repeated.union(places.select("id", of_kind(1).alias("places")))
+    found = repeated.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
     cut = _cut(texts.join(found, "id", "left").select("id", "text", "places"))
     return cut.select(F.when(F.col("id") != null_id, F.col("id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
