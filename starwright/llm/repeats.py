@@ -10,8 +10,9 @@ handled one by one, which would be many times the corpus:
 * The next digit is the whole text under the stretch. Where it was seen earlier, all
   windows of the stretch repeat.
 * Stretches that share their block but not their whole text with others are cut into
-  shorter ones, at fixed distances from the block, and these go through the next pass,
-  down to single windows.
+  shorter ones, at fixed distances from the block. Their leading digit is the text that
+  all windows of such a part have in common, longer with every pass, so chance matches
+  of the block leave. In the last pass a part is one window.
 
 Digits are 64-bit hashes, since only equality counts, not the order of the suffixes.
 """
@@ -30,7 +31,7 @@ from starwright.llm.common import text_groups
 WINDOW = 100
 BLOCK = 32
 # Windows in a stretch after the first pass, pass by pass.
-SHORTER = (8, 1)
+SHORTER = (16, 1)
 _RANDOM = np.random.default_rng(20_240_131)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _BASES = [0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93]
@@ -94,7 +95,11 @@ def _place(start: np.ndarray, block: np.ndarray, count: np.ndarray) -> np.ndarra
 
 
 def shorter_stretches(text: bytes, places: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Place, block hash and text hash of the parts of at most ``size`` windows that stretches are cut into."""
+    """Place, hash of the common text and hash of the whole text of the parts that stretches are cut into.
+
+    A part has at most ``size`` windows. Those at the edge of a stretch may have fewer, but
+    the text in common is taken as if they were full.
+    """
     data = np.frombuffer(text, np.uint8)
     start, block, count = places >> 24, places >> 16 & 255, places >> 8 & 255
     at = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -103,7 +108,8 @@ def shorter_stretches(text: bytes, places: np.ndarray, size: int) -> tuple[np.nd
     first = np.append(True, (np.diff(part) != 0) | (np.diff(anchor) != 0))
     low, anchor, part = at[first], anchor[first], part[first]
     count = np.diff(np.append(np.flatnonzero(first), len(at)))
-    key = _mixed(Hashes(data, 0).between(anchor, anchor + BLOCK).view(np.uint64) + part.astype(np.uint64)).view(np.int64)
+    common = anchor - part * size
+    key = Hashes(data, 0).between(common, common + WINDOW + 1 - size)
     return _place(low, anchor - low, count), key, Hashes(data, 1).between(low, low + count - 1 + WINDOW)
 
 
