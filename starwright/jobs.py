@@ -29,7 +29,6 @@ from starwright.sources.objects import read_json_catalog, write_json_catalog, wr
 from starwright.sources.store import TableStore
 from starwright.sources.tables import Sources, extract_of_day, latest_extract
 from starwright.streaming.consumer import (
-    STREAM_LOAD_BASE,
     read_records,
     run_to_end,
     start_event_mirror,
@@ -517,9 +516,10 @@ def stream_dim_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = build_dimensions(open_warehouse(spark, source_dir, "stream-suppliers"), EXTRACT_DAYS[:2], ("geography", "suppliers"))
     folder, glob = wh.sources.stream_location("change_messages")
     records = read_records(spark, folder, file_glob=glob).filter(F.col("topic") == "cdc.suppliers")
+    before = wh.store.last_committed()
     run_to_end(start_fact_stream(wh, records, f"{wh.store.root}/_stream_checkpoint", apply_facts=False))
     spec = model.SUPPLIERS
-    written = wh.store.history(spec.name, spec.schema).filter(F.col("version") >= STREAM_LOAD_BASE)
+    written = wh.store.history(spec.name, spec.schema).filter(F.col("version") > before)
     return written.select("supplier_id", "supplier_key", "start_date", "end_date", "is_current")
 
 

@@ -1,8 +1,8 @@
 """Change-table operators: range scans, operation decoding and netting.
 
 Log positions (LSNs) and sequence values are fixed-width binaries whose byte
-order is commit order. They are carried as lower-case hex of equal length, so
-string comparison orders them exactly like the unsigned bytes.
+order is commit order; scans compare them as they are. Past the scan they are
+carried as lower-case hex of equal length, which sorts like the unsigned bytes.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import as_hex
-
 # Change-table operation codes and the message op they publish as; 3 is the
 # before-image of an update and is never published.
 OPERATION_CODES = {1: "D", 2: "I", 4: "U", 5: "U"}
@@ -28,9 +26,12 @@ def decode_op(operation) -> Column:
 
 def range_scan(changes: DataFrame, lo: bytes | str, hi: bytes | str, lsn_col: str = "start_lsn") -> DataFrame:
     """Changes whose log position lies in [lo, hi], both inclusive, bytes compared unsigned."""
-    lo_hex = lo.hex() if isinstance(lo, (bytes, bytearray)) else lo.lower()
-    hi_hex = hi.hex() if isinstance(hi, (bytes, bytearray)) else hi.lower()
-    return changes.filter(as_hex(lsn_col).between(F.lit(lo_hex), F.lit(hi_hex)))
+    return changes.filter(F.col(lsn_col).between(log_position(lo), log_position(hi)))
+
+
+def log_position(value: bytes | str) -> Column:
+    """A position, given as bytes or hex, as a binary literal, which a Parquet scan can filter by."""
+    return F.lit(bytearray.fromhex(value) if isinstance(value, str) else bytearray(value))
 
 
 def decoded_changes(changes: DataFrame) -> DataFrame:

@@ -1,17 +1,11 @@
 """Dense, repeatable surrogate keys.
 
-The rows to key are counted first (they are cached, so the count is the pass
-that materialises them). Up to ``SINGLE_TASK_LIMIT`` rows, a plain global
-``row_number`` ordered by the unique business key gives the keys in one sorted
-task; that bound is what makes the single task safe, and the result is
-deterministic, so a lost cache is simply recomputed.
-
-Above it, rows are range-partitioned by the business key and tagged with their
-partition, then materialised once with a reliable checkpoint (range bounds are
-sampled, so they must not be recomputed). Each partition's row count gives its
-offset; a local ``row_number`` plus the offset equals a global ``row_number``.
-Only one row per partition goes through the offset table, which is broadcast
-because its size is bounded by the partition count.
+Rows are range-partitioned by the business key and tagged with their partition, then
+materialised once with a reliable checkpoint (range bounds are sampled, so they must
+not be worked out again). Each partition's row count gives its offset; a local
+``row_number`` plus the offset equals a global ``row_number``. Only one row per
+partition goes through the offset table, which is broadcast because its size is
+bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -22,10 +16,6 @@ from pyspark.sql import functions as F
 from starwright.session import checkpoint_root
 
 
-# Up to this many new rows, keys come from one sorted task.
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def assign_surrogate_keys(
     rows: DataFrame,
     order_by: list[str],
@@ -47,26 +37,6 @@ def assign_surrogate_keys(
         base = existing.agg(F.coalesce(F.max(key_col), F.lit(0)).cast("long").alias("_n"))
     else:
         base = spark.range(1).select(F.lit(start_after).cast("long").alias("_n"))
-    rows = rows.persist()
-    count = rows.count()
-    if count == 0:
-        return rows.withColumn(key_col, F.lit(None).cast("long"))
-    if count <= SINGLE_TASK_LIMIT:
-        # The current maximum enters as one leading row whose weight is that
-        # maximum; a running sum of weights then yields maximum + 1, + 2, ...
-        marked = rows.withColumns({"_w": F.lit(1).cast("long"), "_base": F.lit(0)})
-        lead = base.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields],
-            F.col("_n").alias("_w"),
-            F.lit(1).alias("_base"),
-        )
-        frame = Window.orderBy(F.desc("_base"), *ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            marked.unionByName(lead)
-            .withColumn(key_col, F.sum("_w").over(frame).cast("long"))
-            .filter(F.col("_base") == 0)
-            .drop("_w", "_base")
-        )
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = rows.repartitionByRange(n, *ordering).withColumn("_part", F.spark_partition_id())

@@ -1,35 +1,27 @@
-"""Surrogate-key lookups and null-safe set differences."""
+"""Business ids to the surrogate keys of dimension members."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def surrogate_lookup(
-    df: DataFrame,
-    members: DataFrame,
-    on: dict[str, str],
-    key_col: str,
-    key_out: str,
-    null_safe: bool = False,
+def with_member_key(
+    rows: DataFrame, members: DataFrame, ids: Mapping[str, str], key: str, without_id: int | None = None
 ) -> DataFrame:
-    """Left-join ``members`` and add their surrogate key as ``key_out`` (NULL on a miss).
+    """``rows`` with the surrogate key of the member that each row's ids name, NULL where there is none.
 
-    ``on`` maps columns of ``df`` to member columns. ``members`` must hold one
-    row per business key (the current members). With ``null_safe`` NULL matches
-    NULL, which geography tuples need; Spark still plans it as an equi-join.
+    ``ids`` maps columns of ``rows`` to the members' business key, compared as one
+    value: an address whose region is NULL matches the member whose region is NULL.
+    Rows whose ids are all NULL name no member and get ``without_id``, if given.
+    ``members`` must hold each business key once.
     """
-    m = members.select(*[F.col(mc).alias(f"_lk_{i}") for i, mc in enumerate(on.values())], F.col(key_col).alias(key_out))
-    pairs = [(df[dc], m[f"_lk_{i}"]) for i, dc in enumerate(on.keys())]
-    cond = reduce(lambda a, b: a & b, [(l.eqNullSafe(r) if null_safe else l == r) for l, r in pairs])
-    return df.join(m, cond, "left").drop(*[f"_lk_{i}" for i in range(len(on))])
-
-
-def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` with no row of ``right`` equal on ``keys`` (NULL equals NULL)."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, "left_anti")
+    directory = members.select(F.struct(*[F.col(b).alias(b) for b in ids.values()]).alias("_member"), F.col(key).alias("_key"))
+    named = F.struct(*[F.col(c).cast(members.schema[b].dataType).alias(b) for c, b in ids.items()])
+    found = F.col("_key")
+    if without_id is not None:
+        found = F.when(F.coalesce(*ids).isNotNull(), found).otherwise(F.lit(without_id).cast("long"))
+    kept = [c for c in rows.columns if c != key]
+    return rows.select(*kept, named.alias("_named")).join(directory, F.col("_named") == F.col("_member"), "left").select(*kept, found.alias(key))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,13 @@ class DimensionSpec:
     def has_inferred(self) -> bool:
         return "is_inferred" in self.columns
 
+    def placeholder(self, day: dt.date) -> dict[str, Column]:
+        """A placeholder member's columns: text reads unknown, dates are the load day, numbers 0, the rest NULL."""
+        by_type = {"string": self.unknown_text, "date": day, "binary": None}
+        values = {f.name: None if f.name in self.nullable else by_type.get(f.dataType.typeName(), 0) for f in self.schema}
+        values |= {c: v for c, v in {"is_current": 1, "start_date": day, "end_date": OPEN_END, "is_inferred": 1}.items() if c in values}
+        return {f.name: F.lit(values[f.name]).cast(f.dataType) for f in self.schema}
+
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the dimension's columns in order, cast to the declared types (missing ones NULL)."""
         present = set(df.columns)
@@ -89,6 +97,25 @@ def _key_match(spec: DimensionSpec, src: str, cur: str) -> Column:
     )
 
 
+def _new_or_changed(spec: DimensionSpec, source: DataFrame, members: DataFrame) -> DataFrame:
+    """Source rows ``s`` beside their member ``c``, with ``_change``: ``new``, or ``changed`` in a tracked column.
+
+    A placeholder always counts as changed, since its real record has come. Rows like their member are left out.
+    """
+    beside = source.alias("s").join(members.alias("c"), _key_match(spec, "s", "c"), "left")
+    kept = [F.col(f"s.{t}").eqNullSafe(F.col(f"c.{t}")) for t in spec.tracked]
+    kept += [F.col("c.is_inferred") == 0] if spec.has_inferred else []
+    change = F.when(F.col(f"c.{spec.key}").isNull(), "new").when(~reduce(and_, kept, F.lit(True)), "changed")
+    return beside.withColumn("_change", change).where(F.col("_change").isNotNull())
+
+
+def _next_version(spec: DimensionSpec, source: DataFrame, fixed: dict[str, Column]) -> dict[str, Column]:
+    """Each column's value after a load: fixed by the load, given by the source, or carried over from the member."""
+    given = {c: F.col(f"s.{c}") for c in source.columns if c in spec.columns}
+    carried = {c: F.col(f"c.{c}") for c in spec.columns}
+    return carried | given | {c: v for c, v in fixed.items() if c in spec.columns}
+
+
 def scd2_merge(
     spec: DimensionSpec,
     source: DataFrame,
@@ -105,40 +132,13 @@ def scd2_merge(
     Columns the snapshot lacks (for example links set by other jobs) carry over
     from the previous version.
     """
-    src_cols = [c for c in source.columns if c in spec.columns]
-    current = visible.filter(F.col("is_current") == 1)
-    joined = source.alias("s").join(current.alias("c"), _key_match(spec, "s", "c"), "left")
-    is_new = F.col(f"c.{spec.key}").isNull()
-    same = _all_equal([(F.col(f"s.{t}"), F.col(f"c.{t}")) for t in spec.tracked])
-    if spec.has_inferred:
-        same = same & (F.col("c.is_inferred") == 0)
-    changed = ~is_new & ~same
-    touched = joined.filter(is_new | changed).withColumn("_changed", changed).cache()
-
-    expired = touched.filter("_changed").select(
-        *[
-            (F.lit(0) if c == "is_current" else F.lit(day) if c == "end_date" else F.col(f"c.{c}")).alias(c)
-            for c in spec.columns
-        ]
-    )
-
-    def new_value(c: str) -> Column:
-        if c == "is_current":
-            return F.lit(1)
-        if c == "start_date":
-            return F.lit(day)
-        if c == "end_date":
-            return F.lit(OPEN_END)
-        if c == "is_inferred":
-            return F.lit(0)
-        if c in src_cols:
-            return F.col(f"s.{c}")
-        return F.col(f"c.{c}")
-
-    inserts = touched.select(*[new_value(c).alias(c) for c in spec.columns if c != spec.key])
-    keyed = _keys(inserts, spec, visible, start_after)
-    delta = spec.conform(expired).unionByName(spec.conform(keyed))
-    return delta
+    touched = _new_or_changed(spec, source, visible.filter(F.col("is_current") == 1))
+    closing = {c: F.col(f"c.{c}") for c in spec.columns} | {"is_current": F.lit(0), "end_date": F.lit(day)}
+    opening = {"is_current": F.lit(1), "start_date": F.lit(day), "end_date": F.lit(OPEN_END), "is_inferred": F.lit(0)}
+    opened = _next_version(spec, source, opening)
+    expired = touched.where("_change = 'changed'").select(*[v.alias(c) for c, v in closing.items()])
+    fresh = touched.select(*[v.alias(c) for c, v in opened.items() if c != spec.key])
+    return spec.conform(expired).unionByName(spec.conform(_keys(fresh, spec, visible, start_after)))
 
 
 def scd1_merge(
@@ -148,24 +148,11 @@ def scd1_merge(
     start_after: int | None = None,
 ) -> DataFrame:
     """Type 1 merge: new keys are inserted, changed rows are rewritten under the same key."""
-    src_cols = [c for c in source.columns if c in spec.columns]
-    joined = source.alias("s").join(visible.alias("c"), _key_match(spec, "s", "c"), "left")
-    is_new = F.col(f"c.{spec.key}").isNull()
-    same = _all_equal([(F.col(f"s.{t}"), F.col(f"c.{t}")) for t in spec.tracked])
-    if spec.has_inferred:
-        same = same & (F.col("c.is_inferred") == 0)
-
-    def value(c: str) -> Column:
-        if c == "is_inferred":
-            return F.lit(0)
-        if c in src_cols:
-            return F.col(f"s.{c}")
-        return F.col(f"c.{c}")
-
-    updates = joined.filter(~is_new & ~same).select(*[value(c).alias(c) for c in spec.columns])
-    inserts = joined.filter(is_new).select(*[value(c).alias(c) for c in spec.columns if c != spec.key])
-    keyed = _keys(inserts, spec, visible, start_after)
-    return spec.conform(updates).unionByName(spec.conform(keyed))
+    touched = _new_or_changed(spec, source, visible)
+    values = _next_version(spec, source, {"is_inferred": F.lit(0)})
+    rewritten = touched.where("_change = 'changed'").select(*[v.alias(c) for c, v in values.items()])
+    fresh = touched.where("_change = 'new'").select(*[v.alias(c) for c, v in values.items() if c != spec.key])
+    return spec.conform(rewritten).unionByName(spec.conform(_keys(fresh, spec, visible, start_after)))
 
 
 def insert_only_merge(
@@ -188,19 +175,6 @@ def insert_only_merge(
     return spec.conform(_keys(members, spec, visible, start_after))
 
 
-def placeholder_value(spec: DimensionSpec, f: T.StructField, day: dt.date) -> Column:
-    """Schema-driven placeholder: NULL if nullable, else 'Unknown', 0 or the load day."""
-    if f.name in spec.nullable:
-        return F.lit(None).cast(f.dataType)
-    if isinstance(f.dataType, T.StringType):
-        return F.lit(spec.unknown_text)
-    if isinstance(f.dataType, T.DateType):
-        return F.lit(day)
-    if isinstance(f.dataType, (T.BinaryType,)):
-        return F.lit(None).cast(f.dataType)
-    return F.lit(0).cast(f.dataType)
-
-
 def infer_members(
     spec: DimensionSpec,
     ids: DataFrame,
@@ -221,20 +195,8 @@ def infer_members(
     current = visible.filter(F.col("is_current") == 1) if spec.has_history else visible
     missing = wanted.alias("s").join(current.alias("c"), _key_match(spec, "s", "c"), "left_anti")
 
-    def value(f: T.StructField) -> Column:
-        if f.name in bk:
-            return F.col(f.name)
-        if f.name == "is_current":
-            return F.lit(1)
-        if f.name == "start_date":
-            return F.lit(day)
-        if f.name == "end_date":
-            return F.lit(OPEN_END)
-        if f.name == "is_inferred":
-            return F.lit(1)
-        return placeholder_value(spec, f, day)
-
-    rows = missing.select(*[value(f).alias(f.name) for f in spec.schema.fields if f.name != spec.key])
+    values = spec.placeholder(day) | {c: F.col(c) for c in bk}
+    rows = missing.select(*[v.alias(c) for c, v in values.items() if c != spec.key])
     return spec.conform(_keys(rows, spec, visible, start_after))
 
 

@@ -84,16 +84,17 @@ def start_minute_windows(events: DataFrame, root: str, checkpoint: str, availabl
     """Maintain per-minute windows from an event stream.
 
     Output mode ``update`` emits each window whenever it changes; every
-    micro-batch is stored as its own version (a retry overwrites it), and
+    micro-batch is stored as a load of its own (once, also if it is repeated), and
     ``read_minute_windows`` keeps the newest version of each window. Windows
     older than the watermark are final and leave the state.
     """
-    from starwright.sources.store import TableStore
+    from starwright.sources.store import TableStore, batch_owner
 
     store = TableStore(events.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write("minute_windows", batch, batch_id)
+        owner = batch_owner(events.sparkSession, checkpoint, batch_id)
+        store.once(owner, lambda version: store.write("minute_windows", batch, version))
 
     writer = minute_windows(events).writeStream.outputMode("update").foreachBatch(handle).option(
         "checkpointLocation", checkpoint

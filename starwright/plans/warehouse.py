@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import date_key, line_total, region_description, round_discount
-from starwright.operators.lookup import surrogate_lookup
+from starwright.operators.lookup import with_member_key
 from starwright.operators.scd import (
     DimensionSpec,
     infer_members,
@@ -69,8 +69,8 @@ class SalesWarehouse:
         return self.store.latest(model.BRIDGE, model.BRIDGE_SCHEMA, ["employee_key", "territory_key"], before)
 
     def begin_load(self) -> int:
-        """The next load number: one after the last finished load, so a failed load is redone under its number."""
-        self.last_load = max(self.last_load, self.store.last_committed()) + 1
+        """The number of a new load. A failed load leaves nothing behind that the next one would see."""
+        self.last_load = self.store.begin()
         return self.last_load
 
     def finish_load(self, version: int) -> None:
@@ -103,7 +103,7 @@ class SalesWarehouse:
 
     def _geo_key(self, df: DataFrame, mapping: dict[str, str], v: int) -> DataFrame:
         geo = self.current(model.GEOGRAPHY, v + 1)
-        return surrogate_lookup(df, geo, mapping, "geography_key", "geography_key", null_safe=True)
+        return with_member_key(df, geo, mapping, "geography_key")
 
     def geography_tuples(self, day: dt.date) -> DataFrame:
         """Distinct address tuples of the day's extracts (and the order snapshot on its day), city not NULL."""
@@ -142,9 +142,9 @@ class SalesWarehouse:
     def _load_products(self, day: dt.date, v: int) -> None:
         spec = model.PRODUCTS
         src = extract_of_day(self.sources.products, day)
-        src = surrogate_lookup(src, self.current(model.SUPPLIERS, v + 1), {"supplier_id": "supplier_id"}, "supplier_key", "supplier_key")
+        src = with_member_key(src, self.current(model.SUPPLIERS, v + 1), {"supplier_id": "supplier_id"}, "supplier_key")
         categories = self.sources.categories.select("category_id", "category_name")
-        src = src.join(F.broadcast(categories), "category_id", "left").withColumn(
+        src = src.join(categories, "category_id", "left").withColumn(
             "discontinued", F.col("discontinued").cast("int")
         )
         self._write(spec, self._scd2(spec, src.select(*spec.business_key, *spec.tracked), day, v), v)
@@ -238,18 +238,14 @@ class SalesWarehouse:
 
     def lookup_keys(self, lines: DataFrame, v: int) -> DataFrame:
         """Add the current members' keys (including load ``v``); NULL ids give 0."""
-        out = lines
-        for spec, on, key_out in [
-            (model.CUSTOMERS, {"customer_id": "customer_id"}, "customer_key"),
-            (model.PRODUCTS, {"product_id": "product_id"}, "product_key"),
-            (model.EMPLOYEES, {"employee_id": "employee_id"}, "employee_key"),
-            (model.SHIPPERS, {"ship_via": "shipper_id"}, "shipper_key"),
-        ]:
-            out = surrogate_lookup(out, self.current(spec, v + 1), on, spec.key, key_out)
-            src_col = next(iter(on))
-            out = out.withColumn(key_out, F.when(F.col(src_col).isNull(), F.lit(0).cast("long")).otherwise(F.col(key_out)))
-        out = surrogate_lookup(out, self.current(model.GEOGRAPHY, v + 1), GEO_FROM_SHIP_TO, "geography_key", "geography_key", null_safe=True)
-        return out
+        for spec, ids in (
+            (model.CUSTOMERS, {"customer_id": "customer_id"}),
+            (model.PRODUCTS, {"product_id": "product_id"}),
+            (model.EMPLOYEES, {"employee_id": "employee_id"}),
+            (model.SHIPPERS, {"ship_via": "shipper_id"}),
+        ):
+            lines = with_member_key(lines, self.current(spec, v + 1), ids, spec.key, without_id=0)
+        return with_member_key(lines, self.current(model.GEOGRAPHY, v + 1), GEO_FROM_SHIP_TO, "geography_key")
 
     @staticmethod
     def fact_rows(keyed: DataFrame, inserted_at, is_deleted=None) -> DataFrame:
@@ -298,7 +294,7 @@ class SalesWarehouse:
         self._write(model.CURSOR, row, v)
 
     def cursor(self, reader: str) -> str | None:
-        rows = self.store.latest(model.CURSOR, model.CURSOR_SCHEMA, ["reader"], self.last_load + 1).filter(
+        rows = self.store.latest(model.CURSOR, model.CURSOR_SCHEMA, ["reader"]).filter(
             F.col("reader") == reader
         )
         first = rows.select("last_lsn").first()

@@ -1,21 +1,36 @@
 """A versioned table store on Parquet.
 
-Every table is append-only and partitioned by ``version``, one increasing load
-number. Load ``n`` reads the rows of loads before ``n`` and replaces only the
-partition ``version=n``, so a retried load overwrites its own output and never
-touches earlier loads. The visible row of a key is its highest version.
-
-A load touches several tables and Parquet has no multi-table transaction, so a
-finished load is recorded in the ``_loads`` table last. Readers that do not
-name a load read up to the last recorded one and never see a half-written
-load; a failed load is retried under the same number.
+Every table is append-only and partitioned by ``version``, the number of the load
+that wrote the rows. The visible row of a key is its highest version.
+
+A load touches several tables and Parquet has no multi-table transaction. So a
+load first records that it has begun, under a number that no other load had, and
+records last that it has finished. Readers leave out the rows of loads that never
+finished; only the load itself sees its own. A load that failed is run again under
+a new number and finds everything as it was before the first attempt. Batch loads
+and stream batches share one sequence of numbers; one load runs at a time.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+VERSION = StructField("version", LongType())
+MARKER = StructType([StructField("owner", StringType())])
+
+
+def batch_owner(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for one batch of one stream, the same when the batch is repeated.
+
+    It holds the id that Spark keeps in the checkpoint, so a stream started anew has names of its own.
+    """
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"stream {stream} batch {batch_id}"
 
 
 class TableStore:
@@ -25,20 +40,54 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: set[str] = set()
-        self._committed: int | None = None
+        self._own: int | None = None
+
+    def begin(self) -> int:
+        """A new load number, above all that were ever begun."""
+        self._own = max(self._numbers("_begun"), default=0) + 1
+        self.write("_begun", self._marker(None), self._own)
+        return self._own
+
+    def commit(self, version: int, owner: str | None = None) -> None:
+        """Record load ``version`` as finished; readers then see it. ``owner`` names the work it did."""
+        self.write("_loads", self._marker(owner), version)
+
+    def is_done(self, owner: str) -> bool:
+        """Whether a finished load did the work that ``owner`` names."""
+        return self.exists("_loads") and not self._read("_loads", MARKER).filter(F.col("owner") == owner).isEmpty()
+
+    def once(self, owner: str, load: Callable[[int], None]) -> None:
+        """Run ``load`` with a new number, unless it already finished for ``owner``: a stream repeats its last batch after a stop."""
+        if not self.is_done(owner):
+            version = self.begin()
+            load(version)
+            self.commit(version, owner)
 
     def last_committed(self) -> int:
-        """The highest finished load number (0 for a new store), read once per store object."""
-        if self._committed is None:
-            loads = self.versions("_loads")
-            self._committed = max(loads) if loads else 0
-        return self._committed
-
-    def commit(self, version: int) -> None:
-        """Record load ``version`` as finished; readers then see it."""
-        marker = self.spark.range(1).select(F.current_timestamp().alias("finished_at"))
-        self.write("_loads", marker, version)
-        self._committed = max(self.last_committed(), version)
+        """The highest finished load number (0 for a new store)."""
+        return max(self._numbers("_loads"), default=0)
+
+    def unfinished(self) -> list[int]:
+        """Numbers of loads that began and never finished: each is a failure or still running."""
+        return sorted(self._numbers("_begun") - self._numbers("_loads"))
+
+    def _marker(self, owner: str | None) -> DataFrame:
+        return self.spark.range(1).select(F.lit(owner).cast("string").alias("owner"), F.current_timestamp().alias("at"))
+
+    def _numbers(self, name: str) -> set[int]:
+        """Load numbers in a table, from the names of its partitions."""
+        if not self.exists(name):
+            return set()
+        from pyarrow import fs as pafs
+
+        from starwright.session import arrow_filesystem
+
+        filesystem, path = arrow_filesystem(self.path(name))
+        names = [f.base_name for f in filesystem.get_file_info(pafs.FileSelector(path))]
+        return {int(n.removeprefix("version=")) for n in names if n.startswith("version=")}
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(StructType([*schema.fields, VERSION])).parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         """Whether a table folder exists (checked through the PyArrow filesystem of the root)."""
@@ -58,19 +107,17 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def history(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """Stored rows of ``name`` (with ``version``) of loads before ``before``.
+        """Stored rows of ``name`` (with ``version``) of finished loads, or of those before ``before``.
 
-        Without ``before``, rows of every finished load.
+        A load that reads up to and including its own number sees its own rows.
         """
-        full = StructType(list(schema.fields) + [StructField("version", LongType())])
-        if self.exists(name):
-            df = self.spark.read.schema(full).parquet(self.path(name))
-        else:
-            df = self.spark.createDataFrame([], full)
-        if before is None:
-            before = self.last_committed() + 1
-        df = df.filter(F.col("version") < F.lit(before))
-        return df
+        if not self.exists(name):
+            return self.spark.createDataFrame([], StructType([*schema.fields, VERSION]))
+        hidden = [v for v in self.unfinished() if before is None or v != self._own]
+        df = self._read(name, schema)
+        if before is not None:
+            df = df.filter(F.col("version") < F.lit(before))
+        return df.filter(~F.col("version").isin(hidden)) if hidden else df
 
     def latest(
         self,
@@ -102,11 +149,3 @@ class TableStore:
             .parquet(self.path(name))
         )
         self._known.add(name)
-
-    def versions(self, name: str) -> list[int]:
-        """Load numbers present in a table (a small metadata read)."""
-        full = StructType([StructField("version", LongType())])
-        if not self.exists(name):
-            return []
-        df = self.spark.read.schema(full).parquet(self.path(name))
-        return sorted(r[0] for r in df.select("version").distinct().collect())

@@ -15,24 +15,20 @@ from starwright.plans import model
 DAY1, DAY2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
 
 
-def test_keys_do_not_depend_on_partitioning(spark, monkeypatch):
+def test_keys_do_not_depend_on_partitioning(spark):
     ids = [f"C{i:05d}" for i in range(3000)] + ["", "Z", "a", "é"]
     want = {v: i + 1 for i, v in enumerate(sorted(ids))}
-    for limit in (0, 10_000_000):
-        monkeypatch.setattr(keymod, "SINGLE_TASK_LIMIT", limit)
-        for parts in (1, 7):
-            df = spark.createDataFrame([(v,) for v in ids], "customer_id string").repartition(parts)
-            got = {r.customer_id: r.customer_key for r in keymod.assign_surrogate_keys(df, ["customer_id"], "customer_key", 0).collect()}
-            assert got == want
+    for parts in (1, 7):
+        df = spark.createDataFrame([(v,) for v in ids], "customer_id string").repartition(parts)
+        got = {r.customer_id: r.customer_key for r in keymod.assign_surrogate_keys(df, ["customer_id"], "customer_key", 0).collect()}
+        assert got == want
 
 
-def test_keys_continue_after_existing_maximum(spark, monkeypatch):
+def test_keys_continue_after_existing_maximum(spark):
     existing = spark.createDataFrame([(41,), (7,)], "k long")
-    for limit in (0, 10):
-        monkeypatch.setattr(keymod, "SINGLE_TASK_LIMIT", limit)
-        rows = spark.createDataFrame([("b",), ("a",)], "id string")
-        got = sorted(tuple(r) for r in keymod.assign_surrogate_keys(rows, ["id"], "k", existing=existing).collect())
-        assert got == [("a", 42), ("b", 43)]
+    rows = spark.createDataFrame([("b",), ("a",)], "id string")
+    got = sorted(tuple(r) for r in keymod.assign_surrogate_keys(rows, ["id"], "k", existing=existing).collect())
+    assert got == [("a", 42), ("b", 43)]
 
 
 def _customers(spark, rows):
@@ -154,17 +150,17 @@ def test_scalar_functions(spark):
 def test_freight_counts_once_per_order(spark):
     from starwright.plans import kpis
 
-    # One order, freight 32.38, three lines (made up for the test).
+    # An order of three lines, made up for the test.
     orders = spark.createDataFrame(
-        [(10248, dt.date(1996, 7, 4), None, None, Decimal("32.3800"))],
+        [(7, dt.date(2022, 2, 3), None, None, Decimal("12.5000"))],
         "order_id long, order_date date, shipped_date date, ship_via long, freight decimal(19,4)",
     )
-    assert kpis.total_freight(orders).first().total_freight == pytest.approx(32.38)
+    assert kpis.total_freight(orders).first().total_freight == pytest.approx(12.5)
     lines = spark.createDataFrame(
-        [(10248, dt.date(1996, 7, 4), Decimal(p), q, Decimal("0.0000")) for p, q in (("14.00", 12), ("9.80", 10), ("34.80", 5))],
+        [(7, dt.date(2022, 2, 3), Decimal(p), q, Decimal("0.0000")) for p, q in (("3.00", 4), ("2.50", 6), ("8.00", 1))],
         "order_id long, order_date date, unit_price decimal(19,4), quantity int, discount decimal(5,4)",
     )
-    assert kpis.revenue_by_month(lines).first().revenue == pytest.approx(440.0)
+    assert kpis.revenue_by_month(lines).first().revenue == pytest.approx(35.0)
 
 
 def test_minute_windows_from_a_stream_equal_the_batch_panels(spark, sf001, tmp_path):
