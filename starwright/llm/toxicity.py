@@ -69,6 +69,14 @@ class Field:
         both = forward + backward - unary
         return 1 / (1 + np.exp(-np.clip(both, -50, 50))), forward, backward
 
+    def known_toxic(self, words: list[bytes], first: np.ndarray) -> np.ndarray:
+        """Probability of the toxic tag per word, and 0 for words without a telling form.
+
+        Those say nothing of a text, but their small probabilities would add up with its length.
+        """
+        unary = self.potentials(words)
+        return np.where(unary != self.bias, self.marginals(unary, first)[0], 0.0)
+
     def _odds(self, unary: np.ndarray, first: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         n, ((a, b), (c, d)) = len(unary), np.exp(pairs)
         columns = -(-n // _COLUMN)
@@ -90,7 +98,7 @@ class Field:
             return [(float(self._score(np.zeros(1), np.zeros(1, np.int64))[0]), np.zeros(0, np.int64)) for _ in texts]
         first = np.zeros(ends[-1], bool)
         first[[e - len(w) for e, w in zip(ends, words) if w]] = True
-        toxic = self.marginals(self.potentials([w for doc in words for w in doc]), first)[0]
+        toxic = self.known_toxic([w for doc in words for w in doc], first)
         starts = ends - [len(w) for w in words]
         scores = self._score(toxic, starts)
         scores[starts == ends] = self._score(np.zeros(1), np.zeros(1, np.int64))[0]
@@ -167,8 +175,10 @@ def fit(rows: list[tuple[str, int]], steps: int = 30, rate: float = 0.5) -> Fiel
         bias_square += (d := (tags - p).sum()) ** 2
         model.bias += 0.1 * d / np.sqrt(bias_square)
     model.weights = {f: float(weights[i]) for f, i in number.items() if abs(weights[i]) > 0.05}
-    p = model.marginals(np.bincount(at, weights[feature], len(words)) + model.bias, first)[0]
-    model.scale = _calibrate(evidence(p, ends - [len(d) for d in docs]), toxic)
+    design = evidence(model.known_toxic(words, first), ends - [len(d) for d in docs])
+    model.scale = _calibrate(design, toxic)
+    if model.scale[2] > 0:  # length alone must not make a text toxic
+        model.scale = np.append(_calibrate(design[:2], toxic), 0.0)
     return model
 
 

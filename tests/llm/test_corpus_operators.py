@@ -130,7 +130,7 @@ def test_toxic_words_are_learned_and_located(spark, docs, empty):
     assert text[slice(*toxicity.spans_of(text, model.judge([text])[0][1])[0].values())] == "Rotter"
     rows = toxicity.score(docs, model).collect()
     assert len(rows) == len(TEXTS) and all(0 <= r["score"] <= 1 for r in rows) and rows[0]["doc"]["score"] == "old"
-    assert all(r["score"] < 0.5 for r in rows if len(r["doc"]["text"] or "") < 1000)
+    assert all(r["score"] < 0.5 for r in rows)
     assert toxicity.score(empty, toxicity.fit([])).count() == 0
 
 
