@@ -20,8 +20,8 @@ from starwright.operators import scd
 from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
 from starwright.plans import assets, kpis, model, monitoring, operations
 from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
-from starwright.plans.changes import run_cdc_batch, seed_state
-from starwright.plans.sales import orders_with_lines, sales_lines, with_names
+from starwright.plans.changes import run_cdc_batch, seed_state, window_reports
+from starwright.plans.sales import ordered_products, orders_with_lines, sales_lines, with_names
 from starwright.plans.staging import extract_to_staging
 from starwright.plans.warehouse import SalesWarehouse, control_totals
 from starwright.session import configure, scratch_folder
@@ -37,7 +37,7 @@ from starwright.streaming.consumer import (
     start_router,
 )
 from starwright.streaming.messages import mirrored_events, outcomes, parse_messages
-from starwright.streaming.publish import read_published, start_publisher
+from starwright.streaming.publish import change_messages, read_published, start_publisher, supplier_messages
 
 REPORT_START = dt.date(2022, 1, 1)
 REPORT_END = dt.date(2024, 3, 31)
@@ -56,8 +56,9 @@ def _lines(spark: SparkSession, source_dir: str, *dims: str) -> DataFrame:
     return sales_lines(_sources(spark, source_dir), SNAPSHOT_DAY, REPORT_START, REPORT_END, dims)
 
 
-def _orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_with_lines(_sources(spark, source_dir), REPORT_START, REPORT_END)
+def _orders(spark: SparkSession, source_dir: str, *dims: str) -> DataFrame:
+    sources = _sources(spark, source_dir)
+    return with_names(orders_with_lines(sources, REPORT_START, REPORT_END), sources, SNAPSHOT_DAY, dims)
 
 
 # -- sales over time -------------------------------------------------------------------
@@ -72,7 +73,7 @@ def kpi_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_total_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.total_orders(_lines(spark, source_dir))
+    return kpis.total_orders(_orders(spark, source_dir))
 
 
 def kpi_total_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def kpi_revenue_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_distinct_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.distinct_products(_lines(spark, source_dir))
+    return kpis.distinct_products(ordered_products(_sources(spark, source_dir), REPORT_START, REPORT_END))
 
 
 def kpi_distinct_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def kpi_product_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.distinct_customers(_lines(spark, source_dir))
+    return kpis.distinct_customers(_orders(spark, source_dir))
 
 
 def kpi_revenue_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,14 +173,14 @@ def kpi_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.customers_by_country(_lines(spark, source_dir))
+    return kpis.customers_by_country(_orders(spark, source_dir))
 
 
 # -- sales team and shipping ---------------------------------------------------------------
 
 
 def kpi_distinct_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.distinct_employees(_lines(spark, source_dir))
+    return kpis.distinct_employees(_orders(spark, source_dir))
 
 
 def kpi_top_performer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +196,7 @@ def kpi_revenue_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_orders_by_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.orders_by_employee(_lines(spark, source_dir, "employee"))
+    return kpis.orders_by_employee(_orders(spark, source_dir, "employee"))
 
 
 def kpi_revenue_by_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,8 +221,7 @@ def kpi_shipped_vs_pending(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_days_to_ship_by_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
-    sources = _sources(spark, source_dir)
-    orders = with_names(orders_with_lines(sources, REPORT_START, REPORT_END), sources, SNAPSHOT_DAY, ("shipper",))
+    orders = _orders(spark, source_dir, "shipper")
     return kpis.days_to_ship_by_shipper(orders)
 
 
@@ -369,6 +369,25 @@ def cdc_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.fact().drop("inserted_at")
 
 
+# Log positions that end the reported windows; a last window takes the rest.
+WINDOW_ENDS = (
+    "00042180000000000000",
+    "00057300000000000000",
+    "0006c480000000000000",
+    "00081600000000000000",
+    "00096780000000000000",
+    "000ab900000000000000",
+)
+
+
+def cdc_window_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines upserted and deleted by each of seven consecutive change windows."""
+    wh = build_cdc_ready(spark, source_dir, "cdc-windows")
+    for number, end in enumerate([*WINDOW_ENDS, None], 1):
+        run_cdc_batch(wh, wh.sources.cdc_changes, CDC_LOAD_TIME, end, window_no=number)
+    return window_reports(wh)
+
+
 def cdc_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return range_scan(_sources(spark, source_dir).cdc_changes, CDC_SCAN_LO, CDC_SCAN_HI)
 
@@ -459,23 +478,39 @@ def infer_members(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------------------------
 
 
+OUTCOME_LOG = "outcome_log"
+
+
 def _stream_folder(spark: SparkSession, purpose: str) -> str:
     return scratch_folder(spark, purpose)
 
 
-def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the change table as messages to a folder sink and read them back."""
+def _publish(spark: SparkSession, source_dir: str, table: str, messages) -> DataFrame:
+    """Publish a change table as messages to a folder sink and read them back."""
     sources = _sources(spark, source_dir)
     root = _stream_folder(spark, "publish")
-    schema = sources.cdc_changes.schema
-    folder, glob = sources.stream_location("cdc_changes")
-    query = start_publisher(
-        spark, folder, schema, f"{root}/messages", f"{root}/checkpoint", TableStore(spark, f"{root}/meta"), file_glob=glob
+    folder, glob = sources.stream_location(table)
+    store = TableStore(spark, f"{root}/meta")
+    run_to_end(
+        start_publisher(
+            spark, folder, sources.table(table).schema, f"{root}/messages", f"{root}/checkpoint", store, file_glob=glob, messages=messages
+        )
     )
-    run_to_end(query)
     return read_published(spark, f"{root}/messages")
 
 
+def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order and line change as a message on its topic."""
+    return _publish(spark, source_dir, "cdc_changes", change_messages)
+
+
+def stream_publish_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every supplier change as a message on the supplier topic, keyed by supplier."""
+    published = _publish(spark, source_dir, "cdc_supplier_changes", supplier_messages)
+    supplier = F.get_json_object("after", "$.SupplierID").cast("long").alias("supplier_id")
+    return published.select("topic", "msg_key", "op", "table_name", "lsn", "seq", supplier)
+
+
 def _projection_stream(spark: SparkSession, source_dir: str, purpose: str, starter) -> DataFrame:
     sources = _sources(spark, source_dir)
     root = _stream_folder(spark, purpose)
@@ -486,7 +521,13 @@ def _projection_stream(spark: SparkSession, source_dir: str, purpose: str, start
 
 
 def stream_parse_route(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _projection_stream(spark, source_dir, "route", start_router)
+    """Each record's routing decision; the outcome log beside it keeps failed records with their payload."""
+
+    def start(records: DataFrame, path: str, checkpoint: str):
+        run_to_end(start_outcome_log(records, f"{path}_{OUTCOME_LOG}", f"{checkpoint}_{OUTCOME_LOG}"))
+        return start_router(records, path, checkpoint)
+
+    return _projection_stream(spark, source_dir, "route", start)
 
 
 def stream_outcome_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -502,7 +543,9 @@ def build_streamed_fact(spark: SparkSession, source_dir: str, purpose: str):
     wh = build_cdc_ready(spark, source_dir, purpose)
     folder, glob = wh.sources.stream_location("change_messages")
     records = read_records(spark, folder, file_glob=glob)
+    logged = start_outcome_log(records, f"{wh.store.root}/{OUTCOME_LOG}", f"{wh.store.root}/_outcome_checkpoint")
     run_to_end(start_fact_stream(wh, records, f"{wh.store.root}/_stream_checkpoint"))
+    run_to_end(logged)
     return wh
 
 
@@ -526,22 +569,10 @@ def stream_dim_delete(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- operations and monitoring panels ---------------------------------------------------------------
 
 OPS_AS_OF = dt.datetime(2024, 5, 8, 0, 0, 0, tzinfo=dt.timezone.utc)
-_STREAMED: dict[tuple[str, str], object] = {}
-
-
-def streamed_warehouse(spark: SparkSession, source_dir: str):
-    """The stream-maintained warehouse, built once per Spark application and source folder.
-
-    The operations panels only read it, so one build serves all of them.
-    """
-    key = (spark.sparkContext.applicationId, source_dir)
-    if key not in _STREAMED:
-        _STREAMED[key] = build_streamed_fact(spark, source_dir, "ops")
-    return _STREAMED[key]
 
 
 def _live(spark: SparkSession, source_dir: str) -> DataFrame:
-    return streamed_warehouse(spark, source_dir).fact().filter(F.col("is_deleted") == 0)
+    return build_streamed_fact(spark, source_dir, "ops").fact().filter(F.col("is_deleted") == 0)
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -574,7 +605,7 @@ def ops_rows_per_minute(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ops_latest_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = streamed_warehouse(spark, source_dir)
+    wh = build_streamed_fact(spark, source_dir, "ops")
     return operations.latest_lines(wh.star_flatten())
 
 

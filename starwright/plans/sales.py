@@ -61,6 +61,12 @@ def orders_with_lines(sources: Sources, start: dt.date | None = None, end: dt.da
     return orders.join(sources.table("src_order_details").select("order_id"), "order_id", "left_semi")
 
 
+def ordered_products(sources: Sources, start: dt.date, end: dt.date) -> DataFrame:
+    """Product ids with the order dates they were sold on; repeated lines stay, since they change no distinct count."""
+    orders = sources.orders.select("order_id", "order_date").filter(F.col("order_date").between(F.lit(start), F.lit(end)))
+    return sources.table("src_order_details").select("order_id", "product_id").join(orders, "order_id")
+
+
 def _name_or_unknown(id_col: str, matched: str, name, unknown: str):
     """NULL for a NULL id, the member's name when found, ``unknown`` otherwise."""
     return F.when(F.col(id_col).isNull(), F.lit(None).cast("string")).when(
@@ -116,7 +122,7 @@ def with_names(lines: DataFrame, sources: Sources, as_of: dt.date, dims: tuple[s
             "product_name", _name_or_unknown("product_id", "_p_hit", F.col("_product_name"), "Unknown")
         ).withColumn("category_name", F.col("_category_name"))
     if "shipper" in dims:
-        out = out.join(F.broadcast(shipper_names(sources)), "ship_via", "left").withColumn(
+        out = out.join(shipper_names(sources), "ship_via", "left").withColumn(
             "shipper_name", _name_or_unknown("ship_via", "_s_hit", F.col("_shipper_name"), "Unknown")
         )
     return out.drop(*[c for c in out.columns if c.startswith("_")])

@@ -125,39 +125,43 @@ class SalesWarehouse:
         visible = self.visible(spec, v)
         self._write(spec, insert_only_merge(spec, self.geography_tuples(day), visible, day), v)
 
-    def _scd2(self, spec: DimensionSpec, source: DataFrame, day: dt.date, v: int) -> DataFrame:
-        source = reject_duplicate_keys(source, list(spec.business_key), spec.name)
-        return scd2_merge(spec, source, self.visible(spec, v), day)
+    @staticmethod
+    def _members(spec: DimensionSpec, extracts: DataFrame, day: dt.date) -> DataFrame:
+        """One day's extract of a dimension's members; two different rows for one id fail the load.
+
+        The whole rows are compared, not only the columns that the dimension keeps.
+        """
+        return reject_duplicate_keys(extract_of_day(extracts, day), list(spec.business_key), spec.name)
 
     def _load_suppliers(self, day: dt.date, v: int) -> None:
         spec = model.SUPPLIERS
-        src = self._geo_key(extract_of_day(self.sources.suppliers, day), GEO_FROM_ADDRESS, v)
-        self._write(spec, self._scd2(spec, src.select(*spec.business_key, *spec.tracked), day, v), v)
+        src = self._geo_key(self._members(spec, self.sources.suppliers, day), GEO_FROM_ADDRESS, v)
+        self._write(spec, scd2_merge(spec, src.select(*spec.business_key, *spec.tracked), self.visible(spec, v), day), v)
 
     def _load_customers(self, day: dt.date, v: int) -> None:
         spec = model.CUSTOMERS
-        src = self._geo_key(extract_of_day(self.sources.customers, day), GEO_FROM_ADDRESS, v)
-        self._write(spec, self._scd2(spec, src.select(*spec.business_key, *spec.tracked), day, v), v)
+        src = self._geo_key(self._members(spec, self.sources.customers, day), GEO_FROM_ADDRESS, v)
+        self._write(spec, scd2_merge(spec, src.select(*spec.business_key, *spec.tracked), self.visible(spec, v), day), v)
 
     def _load_products(self, day: dt.date, v: int) -> None:
         spec = model.PRODUCTS
-        src = extract_of_day(self.sources.products, day)
+        src = self._members(spec, self.sources.products, day)
         src = with_member_key(src, self.current(model.SUPPLIERS, v + 1), {"supplier_id": "supplier_id"}, "supplier_key")
         categories = self.sources.categories.select("category_id", "category_name")
         src = src.join(categories, "category_id", "left").withColumn(
             "discontinued", F.col("discontinued").cast("int")
         )
-        self._write(spec, self._scd2(spec, src.select(*spec.business_key, *spec.tracked), day, v), v)
+        self._write(spec, scd2_merge(spec, src.select(*spec.business_key, *spec.tracked), self.visible(spec, v), day), v)
 
     def _load_employees(self, day: dt.date, v: int) -> None:
         """Pass 1: Type 2 on the tracked attributes. Pass 2: every current row points at its
         manager's current key, rewritten under the same key without new history. Both
         passes leave one delta row per key."""
         spec = model.EMPLOYEES
-        extract = extract_of_day(self.sources.employees, day)
+        extract = self._members(spec, self.sources.employees, day)
         src = self._geo_key(extract, GEO_FROM_ADDRESS, v).select(*spec.business_key, *spec.tracked)
         before = self.visible(spec, v)
-        delta1 = self._scd2(spec, src, day, v).cache()
+        delta1 = scd2_merge(spec, src, before, day).cache()
 
         merged = before.withColumn("_from_delta", F.lit(0)).unionByName(delta1.withColumn("_from_delta", F.lit(1)))
         newest = Window.partitionBy(spec.key).orderBy(F.col("_from_delta").desc())
@@ -191,7 +195,8 @@ class SalesWarehouse:
                 F.rtrim("territory_description").alias("territory_description"),
             )
         )
-        self._write(spec, self._scd2(spec, src, day, v), v)
+        src = reject_duplicate_keys(src, list(spec.business_key), spec.name)
+        self._write(spec, scd2_merge(spec, src, self.visible(spec, v), day), v)
 
     def _load_shippers(self, day: dt.date, v: int) -> None:
         spec = model.SHIPPERS

@@ -25,6 +25,7 @@ SOURCE_TABLES = (
     "src_orders",
     "src_order_details",
     "cdc_changes",
+    "cdc_supplier_changes",
     "change_messages",
 )
 

@@ -223,3 +223,26 @@ def replay_changes(folder: str) -> dict[tuple, dict]:
             "is_deleted": 1 if (line["deleted"] or h["deleted"]) else 0,
         }
     return out
+
+
+def replay_windows(folder: str, ends: list[str]) -> list[tuple]:
+    """Per change window: its number, last position, lines it changed that are live after it, and lines that it ended."""
+    headers = {o["order_id"]: True for o in table(folder, "src_orders")}
+    lines = {(d["order_id"], d["product_id"]): True for d in table(folder, "src_order_details")}
+    changes = [c for c in table(folder, "cdc_changes") if c["operation"] != 3]
+    changes = [c for c in changes if c["capture_instance"] == "dbo_Orders" or c["product_id"] is not None]
+    changes.sort(key=lambda c: (c["start_lsn"], c["seqval"]))
+    bounds = [b"", *map(bytes.fromhex, ends), b"\xff" * 10]
+    live = lambda: {k for k, alive in lines.items() if alive and headers.get(k[0])}
+    out = []
+    for number, (low, high) in enumerate(zip(bounds, bounds[1:]), 1):
+        window, before, touched = [c for c in changes if low < c["start_lsn"] <= high], live(), set()
+        for c in window:
+            key = c["order_id"] if c["capture_instance"] == "dbo_Orders" else (c["order_id"], c["product_id"])
+            (headers if c["capture_instance"] == "dbo_Orders" else lines)[key] = c["operation"] != 1
+            touched.add(key)
+        if window:
+            after = live()
+            changed = sum(k in touched or k[0] in touched for k in after)
+            out.append((number, window[-1]["start_lsn"].hex(), changed, len(before - after)))
+    return out

@@ -45,6 +45,11 @@ def test_split_windows_give_the_same_rows(spark, sf001):
         reports.append(run_cdc_batch(many, many.sources.cdc_changes, jobs.CDC_LOAD_TIME, hi=cut))
     assert all(r is not None for r in reports)
     assert run_cdc_batch(many, many.sources.cdc_changes, jobs.CDC_LOAD_TIME) is None
+    made = [
+        many.store.history(spec.name, spec.schema).filter(F.col("version").isin([r.version for r in reports]) & (F.col("is_inferred") == 1))
+        for spec in (model.CUSTOMERS, model.PRODUCTS, model.EMPLOYEES)
+    ]
+    assert {r[0] for rows in made for r in rows.select("start_date").collect()} == {jobs.CDC_LOAD_TIME.date()}
     cols = BUSINESS + ["c_id", "p_id"]
     a = [tuple(r) for r in business_with_ids(one).select(*cols).collect()]
     b = [tuple(r) for r in business_with_ids(many).select(*cols).collect()]
@@ -53,10 +58,19 @@ def test_split_windows_give_the_same_rows(spark, sf001):
     assert live.filter(F.col("p_id").isNull()).count() == 0
 
 
-def test_stream_gives_the_batch_rows(spark, sf001):
+def test_window_reports_match_replay(spark, sf001):
+    got = sorted(tuple(r) for r in jobs.cdc_window_report(spark, sf001).collect())
+    assert got == brute_force.replay_windows(sf001, jobs.WINDOW_ENDS)
+
+
+def test_stream_gives_the_batch_rows_and_logs_outcomes(spark, sf001):
     batch = business_rows(jobs.cdc_incremental_load(spark, sf001))
-    stream = business_rows(jobs.stream_fact_apply(spark, sf001))
-    assert rows_equal(batch, stream)
+    wh = jobs.build_streamed_fact(spark, sf001, "stream-logged")
+    assert rows_equal(batch, business_rows(wh.fact()))
+    log = spark.read.parquet(f"{wh.store.root}/{jobs.OUTCOME_LOG}")
+    assert log.count() == len(brute_force.table(sf001, "change_messages"))
+    failed = log.filter("status = 'error'")
+    assert failed.count() > 0 and failed.filter("error IS NULL").count() == 0
 
 
 def test_stream_survives_restart_and_replay(spark, sf001, tmp_path):

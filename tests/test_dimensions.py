@@ -66,3 +66,17 @@ def test_readers_skip_an_unfinished_load(spark, sf001):
     assert wh.visible(m.GEOGRAPHY, v + 1).count() > seen
     wh.finish_load(v)
     assert wh.visible(m.GEOGRAPHY).count() > seen
+
+
+def test_rows_that_differ_only_in_a_column_not_kept_are_a_conflict(spark):
+    import datetime as dt
+
+    from starwright.plans.warehouse import SalesWarehouse
+
+    day = dt.date(2024, 4, 29)
+    rows = [(day, "A", "Acme", "1"), (day, "A", "Acme", "1"), (day, "B", "Bolt", "2")]
+    extract = spark.createDataFrame(rows, "extracted_on date, customer_id string, company_name string, fax string")
+    assert SalesWarehouse._members(model.CUSTOMERS, extract, day).count() == 2
+    other_fax = spark.createDataFrame([(day, "A", "Acme", "9")], extract.schema)
+    with pytest.raises(Exception, match="two different rows"):
+        SalesWarehouse._members(model.CUSTOMERS, extract.union(other_fax), day).collect()

@@ -1,6 +1,7 @@
 """The sales model end to end: flat view, bridge, healing, assets and publishing."""
 
 import datetime as dt
+import json
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -118,10 +119,39 @@ def test_published_messages_carry_every_change(spark, sf001):
     assert header_images(parsed).count() == sum(1 for c in changes if c["capture_instance"] == "dbo_Orders")
 
 
+def test_supplier_changes_are_published_in_order(spark, sf001, tmp_path):
+    from starwright.sources.store import TableStore
+    from starwright.streaming.consumer import run_to_end
+    from starwright.streaming.publish import start_publisher, supplier_messages
+
+    got = sorted(tuple(r) for r in jobs.stream_publish_suppliers(spark, sf001).collect())
+    ops = {1: "D", 2: "I", 4: "U", 5: "U"}
+    changes = [c for c in pq.read_table(f"{sf001}/cdc_supplier_changes.parquet").to_pylist() if c["operation"] != 3]
+    row = lambda c: ("cdc.suppliers", str(c["supplier_id"]), ops[c["operation"]], "Suppliers", c["start_lsn"].hex(), c["seqval"].hex(), c["supplier_id"])
+    assert got == sorted(map(row, changes))
+
+    # The newest change first: the written files must still hold each supplier's messages in log order, in one file.
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table = pq.read_table(f"{sf001}/cdc_supplier_changes.parquet").sort_by([("start_lsn", "descending"), ("seqval", "descending")])
+    pq.write_table(table, feed / "part.parquet")
+    schema = spark.read.parquet(str(feed)).schema
+    sink, checkpoint = str(tmp_path / "messages"), str(tmp_path / "checkpoint")
+    run_to_end(start_publisher(spark, str(feed), schema, sink, checkpoint, TableStore(spark, str(tmp_path / "meta")), messages=supplier_messages))
+    files = [pq.ParquetFile(f).read().to_pylist() for f in (tmp_path / "messages").rglob("*.parquet")]
+    seen = set()
+    for messages in files:
+        places = {}
+        for m in messages:
+            value = json.loads(m["msg_value"])
+            places.setdefault(m["msg_key"], []).append((value["lsn"], value["seq"]))
+        assert seen.isdisjoint(places) and all(p == sorted(p) for p in places.values())
+        seen |= set(places)
+    assert len(seen) == len({c["supplier_id"] for c in changes})
+
+
 def test_supplier_deletes_expire_current_members(spark, sf001):
     got = {r.supplier_id: r for r in jobs.stream_dim_delete(spark, sf001).collect()}
-    import json
-
     msgs = pq.read_table(f"{sf001}/change_messages.parquet").to_pylist()
     ends = {}
     for m in msgs:

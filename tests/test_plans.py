@@ -42,3 +42,12 @@ def test_lines_are_shuffled_once_before_the_header_join(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(order_id") == 2, plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["total_orders", "distinct_products", "distinct_customers", "distinct_employees", "customers_by_country", "orders_by_employee"],
+)
+def test_counts_read_only_the_ids_of_the_lines(spark, sf001, name):
+    plan = physical_plan(getattr(jobs, f"kpi_{name}")(spark, sf001))
+    assert not any(c in plan for c in ("unit_price", "quantity", "discount"))
