@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The open end of a Type 2 validity interval.
@@ -84,8 +84,15 @@ def country_iso3(c) -> Column:
 
 
 def fmt_int(c) -> Column:
-    """Round and group thousands: 51317 -> '51,317', -123 -> '-123'."""
-    return F.format_number(_col(c).cast("double"), 0)
+    """Round and group thousands: 51317 -> '51,317', -123 -> '-123'. Exact for whole numbers of any size."""
+    return F.format_number(F.round(_col(c).cast("decimal(38,9)")), 0)
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Offer ``fmt_int`` to SQL statements of this session."""
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION fmt_int(n DECIMAL(38, 9)) RETURNS STRING RETURN format_number(round(n), 0)"
+    )
 
 
 def as_hex(c) -> Column:

@@ -14,14 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import as_hex
+from starwright.functions.columns import as_hex, register_sql_functions
 from starwright.operators import keys as key_ops
 from starwright.operators import scd
 from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
-from starwright.plans import assets, kpis, model, monitoring, operations
+from starwright.plans import assets, kpis, model, monitoring, operations, reports
 from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
 from starwright.plans.changes import run_cdc_batch, seed_state, window_reports
-from starwright.plans.sales import ordered_products, orders_with_lines, sales_lines, with_names
+from starwright.plans.sales import order_lines, ordered_products, orders_with_lines, sales_lines, with_names
 from starwright.plans.staging import extract_to_staging
 from starwright.plans.warehouse import SalesWarehouse, control_totals
 from starwright.session import configure, scratch_folder
@@ -36,7 +36,7 @@ from starwright.streaming.consumer import (
     start_outcome_log,
     start_router,
 )
-from starwright.streaming.messages import mirrored_events, outcomes, parse_messages
+from starwright.streaming.messages import mirrored_events, outcomes, parse_messages, routed
 from starwright.streaming.publish import change_messages, read_published, start_publisher, supplier_messages
 
 REPORT_START = dt.date(2022, 1, 1)
@@ -225,6 +225,47 @@ def kpi_days_to_ship_by_shipper(spark: SparkSession, source_dir: str) -> DataFra
     return kpis.days_to_ship_by_shipper(orders)
 
 
+# -- reports ---------------------------------------------------------------------------------
+
+
+def revenue_by_sales_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per sales region, through the territories that each order's employee covers."""
+    sources = _sources(spark, source_dir)
+    return reports.revenue_by_sales_region(order_lines(sources), reports.employee_sales_regions(sources, SNAPSHOT_DAY))
+
+
+def revenue_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each employee and of everyone below them."""
+    sources = _sources(spark, source_dir)
+    staff = sources.employees.select("employee_id", "extracted_on", "first_name", "last_name", "reports_to")
+    return reports.revenue_by_team(order_lines(sources), latest_extract(staff, ["employee_id"], SNAPSHOT_DAY))
+
+
+def kpi_tile_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboards' count tiles as text with thousands separators."""
+    register_sql_functions(spark)
+    return reports.count_tiles({
+        "Total Orders": (kpi_total_orders(spark, source_dir), "total_orders"),
+        "Total Quantity": (kpi_total_quantity(spark, source_dir), "total_quantity"),
+        "Distinct Products Sold": (kpi_distinct_products(spark, source_dir), "distinct_products"),
+        "Categories Count": (kpi_distinct_categories(spark, source_dir), "distinct_categories"),
+        "Distinct Customers": (kpi_distinct_customers(spark, source_dir), "distinct_customers"),
+        "Distinct Employees": (kpi_distinct_employees(spark, source_dir), "distinct_employees"),
+    })
+
+
+def feed_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes that the message feed lost, repeated or never got from the change table."""
+    sources = _sources(spark, source_dir)
+    return reports.feed_audit(sources.cdc_changes, routed(parse_messages(sources.change_messages)))
+
+
+def inferred_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members that live order lines name but no extract holds yet, with their sales."""
+    sources = _sources(spark, source_dir)
+    return reports.missing_members(reports.current_lines(sources), sources)
+
+
 # -- warehouse loads -------------------------------------------------------------------------
 
 INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0, tzinfo=dt.timezone.utc)
