@@ -21,6 +21,7 @@ from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
 from starwright.plans import assets, kpis, model, monitoring, operations, reports
 from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
 from starwright.plans.changes import run_cdc_batch, seed_state, window_reports
+from starwright.plans.refresh import refresh
 from starwright.plans.sales import order_lines, ordered_products, orders_with_lines, sales_lines, with_names
 from starwright.plans.staging import extract_to_staging
 from starwright.plans.warehouse import SalesWarehouse, control_totals
@@ -410,6 +411,12 @@ def cdc_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.fact().drop("inserted_at")
 
 
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat table of live order lines after the third extract day and every captured change."""
+    wh = build_cdc_ready(spark, source_dir, "nightly-refresh")
+    return refresh(wh, EXTRACT_DAYS[2], CDC_LOAD_TIME)
+
+
 # Log positions that end the reported windows; a last window takes the rest.
 WINDOW_ENDS = (
     "00042180000000000000",

@@ -71,13 +71,15 @@ n AS (
 SELECT *, CASE WHEN delivered < captured THEN 'lost' WHEN captured = 0 THEN 'unknown' ELSE 'repeated' END
 FROM n WHERE captured <> delivered"""
 
-MISSING_MEMBERS_SQL = """
+CURRENT_CTE = """
 WITH h AS (
   SELECT * FROM (
-    SELECT order_id, rtrim(customer_id) AS customer_id, employee_id, ship_via, order_date, 2 AS operation, ''::BLOB AS lsn, ''::BLOB AS seq
+    SELECT order_id, rtrim(customer_id) AS customer_id, employee_id, ship_via, order_date, shipped_date, ship_country, ship_region, ship_city,
+           freight, 2 AS operation, ''::BLOB AS lsn, ''::BLOB AS seq
     FROM src_orders
     UNION ALL
-    SELECT order_id, rtrim(customer_id), employee_id, ship_via, order_date, operation, start_lsn, seqval
+    SELECT order_id, rtrim(customer_id), employee_id, ship_via, order_date, shipped_date, ship_country, ship_region, ship_city,
+           freight, operation, start_lsn, seqval
     FROM cdc_changes WHERE capture_instance = 'dbo_Orders' AND operation <> 3)
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY lsn DESC, seq DESC) = 1
 ),
@@ -90,10 +92,13 @@ d AS (
   QUALIFY row_number() OVER (PARTITION BY order_id, product_id ORDER BY lsn DESC, seq DESC) = 1
 ),
 l AS (
-  SELECT h.*, d.product_id,
+  SELECT h.*, d.product_id, d.unit_price, d.quantity, CAST(round(CAST(d.discount AS DOUBLE), 4) AS DECIMAL(5,4)) AS discount,
+         octet_length(h.lsn) + octet_length(d.lsn) > 0 AS touched,
          coalesce(d.unit_price * d.quantity * (1 - CAST(round(CAST(d.discount AS DOUBLE), 4) AS DECIMAL(5,4))), 0) AS lt
   FROM d JOIN h USING (order_id) WHERE d.operation <> 1 AND h.operation <> 1
-),
+)"""
+
+MISSING_MEMBERS_SQL = CURRENT_CTE + """,
 u AS (
   SELECT 'product' AS dimension, CAST(product_id AS VARCHAR) AS business_id, order_id, lt, order_date FROM l
   WHERE product_id NOT IN (SELECT product_id FROM src_products)
@@ -108,3 +113,28 @@ u AS (
   WHERE ship_via NOT IN (SELECT shipper_id FROM src_shippers)
 )
 SELECT dimension, business_id, count(*), count(DISTINCT order_id), CAST(sum(lt) AS DOUBLE), min(order_date) FROM u GROUP BY 1, 2"""
+
+
+FLAT_LINES_SQL = CURRENT_CTE + """,
+days(touched, day) AS (VALUES (true, DATE '2024-05-08'), (false, DATE '2024-04-30')),
+p AS (
+  SELECT touched, product_id, product_name, category_name
+  FROM src_products JOIN days ON extracted_on <= day LEFT JOIN src_categories USING (category_id)
+  QUALIFY row_number() OVER (PARTITION BY touched, product_id ORDER BY extracted_on DESC) = 1
+),
+c AS (
+  SELECT touched, rtrim(customer_id) AS customer_id, company_name FROM src_customers JOIN days ON extracted_on <= day
+  QUALIFY row_number() OVER (PARTITION BY touched, rtrim(customer_id) ORDER BY extracted_on DESC) = 1
+),
+e AS (
+  SELECT touched, employee_id, first_name || ' ' || last_name AS employee_name FROM src_employees JOIN days ON extracted_on <= day
+  QUALIFY row_number() OVER (PARTITION BY touched, employee_id ORDER BY extracted_on DESC) = 1
+)
+SELECT l.order_id, l.product_id, coalesce(p.product_name, 'Unknown'), p.category_name,
+       l.customer_id, CASE WHEN l.customer_id IS NOT NULL THEN coalesce(c.company_name, 'Unknown') END,
+       l.employee_id, CASE WHEN l.employee_id IS NOT NULL THEN coalesce(e.employee_name, 'Unknown Unknown') END,
+       l.ship_via, CASE WHEN l.ship_via IS NOT NULL THEN coalesce(s.company_name, 'Unknown') END,
+       l.order_date, l.shipped_date, l.ship_country, l.ship_region, l.ship_city, l.unit_price, l.quantity, l.discount, l.freight,
+       CAST(l.lt AS DOUBLE)
+FROM l LEFT JOIN p USING (touched, product_id) LEFT JOIN c USING (touched, customer_id) LEFT JOIN e USING (touched, employee_id)
+LEFT JOIN src_shippers s ON l.ship_via = s.shipper_id"""

@@ -307,7 +307,7 @@ class SalesWarehouse:
 
     # -- views ------------------------------------------------------------------------
 
-    def star_flatten(self, fact: DataFrame | None = None) -> DataFrame:
+    def lines_with_members(self, fact: DataFrame | None = None) -> DataFrame:
         """Live fact lines joined to the members their keys point at, current or not, and the calendar."""
         fact = self.fact() if fact is None else fact
         live = fact.filter(F.col("is_deleted") == 0)
@@ -334,7 +334,7 @@ class SalesWarehouse:
                 F.col("month_name").alias("order_month_name"),
             )
         )
-        flat = (
+        return (
             live.join(prod, "product_key", "left")
             .join(cust, "customer_key", "left")
             .join(emp, "employee_key", "left")
@@ -342,7 +342,10 @@ class SalesWarehouse:
             .join(geo, "geography_key", "left")
             .join(cal, "order_date_key", "left")
         )
-        return flat.select(
+
+    def star_flatten(self, fact: DataFrame | None = None) -> DataFrame:
+        """The flat view of live order lines."""
+        return self.lines_with_members(fact).select(
             "order_id",
             "order_date_key",
             "order_date",
