@@ -199,6 +199,18 @@ def test_license_notices(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_license_notices_inside_lines_over_lines_and_in_full(spark):
+    # The texts around the notices are made up for this test.
+    wrap = lambda notice, lead: "\n".join(lead + " ".join(notice.split()[i:i + 9]) for i in range(0, len(notice.split()), 9))
+    full = {name: max(licenses.NOTICES[name], key=len) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-or-later", "GPL-3.0-or-later")}
+    texts = [("MIT", "Copyright 2024 Example Corp. Released under the MIT License. All else is prose."),
+             ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License."),
+             *[(name, f"{prose(50)}\n{wrap(text, ' * ')}\n{prose(50)}") for name, text in full.items()]]
+    docs = spark.createDataFrame([(i, t, "", "", "", "", 0, 7) for i, (_, t) in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: [m["license"] for m in r["license_lines"]] for r in licenses.find_notices(docs).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(texts)}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://site.example/{i}", prose(400)) for i in range(1200)] + [(None, None, None)] * 2, "page_id long, url string, html string")
     ours = fixity.archive_index(pages)
