@@ -41,8 +41,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents with the shard that each belongs to."""
-    return sharding.place(docs, SHARDS)
+    """All documents with the ``shard`` that each belongs to and their ``position`` in the mixture, by which each shard is sorted.
+
+    Files are not read back in the order in which they were written, so the position is
+    worked out here. Columns of these names in the input are replaced.
+    """
+    sizes = mixing.source_sizes(docs)
+    placed = mixing.interleave(docs, mixing.tempered_weights(sizes), sizes)
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("shard", "position")]
+    return sharding.place(placed.select(*kept, "position"), SHARDS).orderBy(
+        "shard", F.col("position").asc_nulls_last(), F.xxhash64("doc_id", F.lit(1)), "doc_id")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from starwright.llm import decontamination, fixity, licenses, mixing, privacy, quality, repeats, sharding, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, shard string, position int, license_lines int"
@@ -190,6 +191,18 @@ def test_shards_share_slots_evenly_and_move_little(docs, empty):
         sharding.fill_table(names, 100)
 
 
+def test_shards_are_sorted_by_mixture_position(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "SHARDS", ["a", "b"])
+    long = spark.createDataFrame([(i, "x" * 200_000, "en", f"s{i % 3}", "", "", -1, 0) for i in range(60)], SCHEMA).repartition(7)
+    sizes = mixing.source_sizes(long)
+    want = {r[0]: r[1] for r in mixing.interleave(long, mixing.tempered_weights(sizes), sizes).select("doc.doc_id", "position").collect()}
+    rows = corpus_pipeline.assign_shards(spark, long, "").select("doc_id", "shard", "position").collect()
+    assert {r["doc_id"]: r["position"] for r in rows} == want and len(set(want.values())) > 5
+    assert [(r["shard"], r["position"]) for r in rows] == sorted((r["shard"], r["position"]) for r in rows)
+    assert corpus_pipeline.assign_shards(spark, docs, "").count() == len(TEXTS)
+    assert corpus_pipeline.assign_shards(spark, empty, "").count() == 0
+
+
 def test_license_notices(spark, empty):
     lines = ["Some words.\nReleased under the MIT License.", "this work is LICENSED under the gnu general public license version 3",
              "The license is not under discussion here.", None, "", "Licensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0."]
