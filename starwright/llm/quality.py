@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from starwright.llm.common import written
 
 SPACE = r"[\x20\x09-\x0D]+"
-# Groups with fewer documents are judged with the rest of their language, and small languages together.
-LEAST_GROUP = 200
+# Five statistics need about this many documents that pass the fixed rules. Groups with fewer are judged with
+# the other small ones of their language, and small languages together.
+LEAST_GROUP = 30
 MAX_STEPS = 12
 SALTS = 32
 # The spread that a statistic has at least, in transformed units: most texts have no symbol or repeated line at all.
@@ -71,7 +72,7 @@ def _vector() -> Column:
 
 def _grouped(rows: DataFrame) -> DataFrame:
     """Give each row its group: language and source, or a wider one where documents are few."""
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     few = F.sum(F.when(F.col("n") < LEAST_GROUP, F.col("n"))).over(Window.partitionBy("lang"))
     keys = sizes.withColumn("few", few).select(
         F.col("lang").alias("l"), F.col("source").alias("s"),
@@ -133,7 +134,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     Start from medians and quartile ranges, which junk cannot move far. Then take the half
     nearest to the centre and estimate anew, which never raises the determinant, until no
     group's determinant falls. Half of the documents understate the scatter, so it is widened
-    until the median distance is no larger than that of a normal distribution.
+    until the median distance is no larger than that of a normal distribution, and by what the
+    inverse of a scatter matrix from few documents overstates distances on average.
     """
     size = range(len(LEAST_SPREAD))
     quartiles = rows.groupBy("group").agg(*[
@@ -150,7 +152,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         before = now
     distance = _distance(F.col("vector"), F.col("centre"), F.col("inverse"))
     median = _with_group(rows, model).groupBy("group").agg(F.percentile_approx(distance, 0.5, 1000).alias("middle"))
-    return model.join(median, "group").select("group", "centre", "inverse", F.greatest(F.col("middle") / 4.351, F.lit(1.0)).alias("scale"))
+    few = F.col("n") / F.greatest(F.col("n") - len(LEAST_SPREAD) - 1, F.lit(1))
+    return model.join(median, "group").select("group", "centre", "inverse", (F.greatest(F.col("middle") / 4.351, F.lit(1.0)) * few).alias("scale"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -120,6 +120,14 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert kept == set(range(300))
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    brief = lambda n: " ".join(w[:2] for w in prose(n).split())
+    rows = [(i, (brief if i % 2 else prose)(DRAW.randint(150, 400)), "en", f"s{i % 2}", "", "", 0, 0) for i in range(120)]
+    rows += [(1000, prose(250), "en", "s1", "", "", 0, 0), (1001, brief(250), "en", "s0", "", "", 0, 0)]
+    kept = {r["doc_id"] for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == set(range(120))
+
+
 def test_toxic_words_are_learned_and_located(spark, docs, empty):
     rude = ["scoundrel", "rotter", "blackguard"]  # stand-ins for offensive words, made up for this test
     texts = [prose(60) for _ in range(300)]
