@@ -5,11 +5,14 @@ Each function takes the session and the folder that holds one Parquet table per
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import decontamination, licenses, mixing, privacy, quality, repeats, sharding, simhash, toxicity
+from starwright.llm import decontamination, licenses, manifest, mixing, privacy, quality, repeats, sharding, simhash, tokens, toxicity, whitening
 from starwright.llm.common import table
+from starwright.session import scratch_folder
 
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 
@@ -92,3 +95,37 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc.doc_id", *counts, F.sha2(_joined("pattern_spans"), 256).alias("base_sha256"),
         _joined(F.concat("pattern_spans", "added_spans")).alias("spans"))
+
+
+def token_records(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every document, written as binary records and read back: their place, number and checksum.
+
+    ``tokenizer`` is a byte-level BPE file; by default one of those in the folder that TOKENIZER_DIR names.
+    """
+    folder = scratch_folder(spark, "token-records")
+    tokens.write_records(table(spark, source_dir, "documents"), folder, tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    read = tokens.read_records(tokens.read_index(spark, folder), folder)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+COMPONENTS = 16
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding in whitened components, one row for each, beside figures of the fit."""
+    vectors = whitening.whole_numbers(table(spark, source_dir, "embeddings"))
+    model = whitening.fit(vectors, COMPONENTS)
+    shares = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    each = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def manifest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hash tree over all documents, checked against a state in which about one in seven has a wrong length."""
+    docs = table(spark, source_dir, "documents")
+    wrong = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found = manifest.audit(docs, {"n_chars": F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
