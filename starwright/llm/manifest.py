@@ -3,7 +3,7 @@
 Every document is a leaf. The leaves of a language, in order of doc_id, are hashed together
 two by two up to one hash, and so are those of all languages up to the root.
 
-Trees are worked on in aligned blocks of ``BLOCK`` neighbouring nodes, so a task holds one
+Trees are worked on in aligned blocks of neighbouring nodes, so a task holds one
 block, however large a language is. The tops of the blocks are the nodes of the next layer,
 and so on to the root; on the way down each block learns which hashes stand beside its path
 to the root. A changed leaf makes a new version of the tree: only its ancestors are copied,
@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starwright.llm.common import column, written
 from starwright.operators.keys import assign_surrogate_keys
 
-LEVELS = 12
-BLOCK = 1 << LEVELS
+# Levels of the tree in a block, which then has 4,096 nodes.
+BLOCK_LEVELS = 12
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # What a block knows of the tree above it: hashes to the left and right of its path, one pair a level.
@@ -41,10 +41,10 @@ def leaf_digest(values: dict[str, Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]), 256)
 
 
-def levels_of(nodes: list[str], size: int) -> list[list[str]]:
-    """All levels of a block's part of a tree whose layer has ``size`` nodes, up to the block's top."""
+def levels_of(nodes: list[str], size: int, height: int) -> list[list[str]]:
+    """The levels up to the top of a block, at most ``height`` above ``nodes``, in a tree whose layer has ``size`` nodes."""
     levels = [nodes]
-    for _ in range(min(LEVELS, (size - 1).bit_length())):
+    for _ in range(min(height, (size - 1).bit_length())):
         below = levels[-1]
         levels.append([digest(*below[i:i + 2]) for i in range(0, len(below), 2)])
     return levels
@@ -67,36 +67,36 @@ def copied_path(node: str, lefts: list[str], rights: list[str]) -> str:
     return node
 
 
-def _in_blocks(nodes: DataFrame):
-    return nodes.withColumn("block", F.shiftright("at", LEVELS)).groupBy("tree", "block")
+def _in_blocks(nodes: DataFrame, height: int):
+    return nodes.withColumn("block", F.shiftright("at", height)).groupBy("tree", "block")
 
 
-def _sorted(block: pa.Table) -> tuple[pa.Table, list[list[str]], int]:
+def _sorted(block: pa.Table, height: int) -> tuple[pa.Table, list[list[str]]]:
     block = block.sort_by("at")
-    return block, levels_of(block["digest"].to_pylist(), block["size"][0].as_py()), block["at"][0].as_py() // BLOCK
+    return block, levels_of(block["digest"].to_pylist(), block["size"][0].as_py(), height)
 
 
-def _layers(nodes: DataFrame) -> list[DataFrame]:
+def _layers(nodes: DataFrame, height: int) -> list[DataFrame]:
     """``nodes`` and the layers of block tops above them, up to one node for each tree."""
     def top(block: pa.Table) -> pa.Table:
-        rows, levels, at = _sorted(block)
-        size = -(-rows["size"][0].as_py() // BLOCK)
+        rows, levels = _sorted(block, height)
+        at, size = rows["at"][0].as_py() >> height, (rows["size"][0].as_py() - 1 >> height) + 1
         return pa.table({"tree": rows["tree"][:1], "at": [at], "size": [size], "digest": levels[-1]})
 
     layers, largest = [nodes], nodes.agg(F.max("size")).first()[0] or 0
     while largest > 1:
         narrow = layers[-1].select("tree", "at", "size", "digest")
-        layers.append(written(_in_blocks(narrow).applyInArrow(top, "tree long, at long, size long, digest string"), "manifest-layer"))
-        largest = -(-largest // BLOCK)
+        layers.append(written(_in_blocks(narrow, height).applyInArrow(top, "tree long, at long, size long, digest string"), "manifest-layer"))
+        largest = (largest - 1 >> height) + 1
     return layers
 
 
-def _downwards(layers: list[DataFrame], above: DataFrame) -> DataFrame:
+def _downwards(layers: list[DataFrame], above: DataFrame, height: int) -> DataFrame:
     """Extend what the tops of the last layer know to the nodes of the first."""
     kinds = _arrow_schema(ABOVE)
 
     def extend(block: pa.Table, over: pa.Table) -> pa.Table:
-        rows, levels, _ = _sorted(block)
+        rows, levels = _sorted(block, height)
         know = over.to_pylist()[0]
         paths = [beside(levels, i) for i in range(len(rows))]
         return pa.table({
@@ -105,7 +105,7 @@ def _downwards(layers: list[DataFrame], above: DataFrame) -> DataFrame:
         }).cast(kinds)
 
     for layer in reversed(layers[:-1]):
-        above = written(_in_blocks(layer).cogroup(above.groupBy("tree", "at")).applyInArrow(extend, ABOVE), "manifest-paths")
+        above = written(_in_blocks(layer, height).cogroup(above.groupBy("tree", "at")).applyInArrow(extend, ABOVE), "manifest-paths")
     return above
 
 
@@ -116,12 +116,12 @@ def _arrow_schema(fields: str) -> pa.Schema:
 VERSIONS = "doc_id long, leaf string, subroot string, root string, proof string, folded_root string"
 
 
-def _versions(leaves: DataFrame, above: DataFrame) -> DataFrame:
+def _versions(leaves: DataFrame, above: DataFrame, height: int) -> DataFrame:
     """Every leaf with its proof and the root of the version that it leads to."""
     kinds = _arrow_schema(VERSIONS)
 
     def follow(block: pa.Table, over: pa.Table) -> pa.Table:
-        rows, levels, _ = _sorted(block)
+        rows, levels = _sorted(block, height)
         know = over.to_pylist()[0]
         upper = know["lefts"], know["rights"]
         unchanged, siblings_above = copied_path(levels[-1][0], *upper), [x for pair in zip(*upper) for x in pair]
@@ -135,14 +135,14 @@ def _versions(leaves: DataFrame, above: DataFrame) -> DataFrame:
             "root": [know["root"]] * len(rows), "proof": proofs, "folded_root": roots,
         }).cast(kinds)
 
-    return _in_blocks(leaves).cogroup(above.groupBy("tree", "at")).applyInArrow(follow, VERSIONS)
+    return _in_blocks(leaves, height).cogroup(above.groupBy("tree", "at")).applyInArrow(follow, VERSIONS)
 
 
 def _first_and_size(leaves: DataFrame) -> DataFrame:
     return leaves.groupBy("lang").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
 
 
-def audit(docs: DataFrame, changes: dict[str, Column]) -> DataFrame:
+def audit(docs: DataFrame, changes: dict[str, Column], height: int = BLOCK_LEVELS) -> DataFrame:
     """Build the manifest of ``docs`` and follow the version that each changed document makes.
 
     ``changes`` maps fields to their values as found now; documents whose hash stays the same
@@ -154,6 +154,7 @@ def audit(docs: DataFrame, changes: dict[str, Column]) -> DataFrame:
     Nulls in any field are values of their own, unlike empty texts. Documents without a language
     come before the others, those without doc_id come first in their language, and rows that
     share a doc_id are ordered by their hash. An empty table gives an empty result.
+    ``height`` sets how many levels a block spans; the result is the same for any.
     """
     stored = {c: column(c) for c in FIELDS}
     leaf, now = leaf_digest(stored), leaf_digest(stored | changes)
@@ -169,13 +170,13 @@ def audit(docs: DataFrame, changes: dict[str, Column]) -> DataFrame:
     placed = leaves.alias("l").join(languages.alias("t"), F.col("l.lang").eqNullSafe(F.col("t.lang"))).select(
         "doc_id", "digest", "changed", "tree", "size", (F.col("place") - F.col("first")).alias("at"))
 
-    layers = _layers(placed)
+    layers = _layers(placed, height)
     subroots = layers[-1].select("tree", "digest")
     n_languages = languages.count()
     joint = _layers(subroots.select(
-        F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("at"), F.lit(n_languages).cast("long").alias("size"), "digest"))
+        F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("at"), F.lit(n_languages).cast("long").alias("size"), "digest"), height)
     nothing = F.array().cast("array<string>")
     top = joint[-1].select("tree", "at", F.lit("").alias("subroot"), F.col("digest").alias("root"), nothing.alias("lefts"), nothing.alias("rights"))
-    above = _downwards(joint, top).select((F.col("at") + 1).alias("tree"), F.lit(0).cast("long").alias("at"), "root", "lefts", "rights")
+    above = _downwards(joint, top, height).select((F.col("at") + 1).alias("tree"), F.lit(0).cast("long").alias("at"), "root", "lefts", "rights")
     above = above.join(subroots.withColumnRenamed("digest", "subroot"), "tree").select("tree", "at", "subroot", "root", "lefts", "rights")
-    return _versions(placed, _downwards(layers[1:], above))
+    return _versions(placed, _downwards(layers[1:], above, height), height)
