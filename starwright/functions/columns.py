@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The open end of a Type 2 validity interval.
 OPEN_END = dt.date(2099, 12, 31)
@@ -44,6 +45,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` in order and of its types.
+
+    A column that ``df`` lacks gets its declared default, an SQL expression under ``default``
+    in the field's metadata, or NULL. Values that ``df`` gives stay, NULLs too.
+    """
+    given = set(df.columns)
+    return df.select(*[
+        (F.col(f.name) if f.name in given else F.expr(f.metadata.get("default", "NULL"))).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])
+
+
 def trim_id(c) -> Column:
     """Business ids from fixed-width source columns lose their trailing blanks."""
     return F.rtrim(_col(c))

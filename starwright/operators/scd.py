@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.functions.columns import OPEN_END
+from starwright.functions.columns import OPEN_END, conform
 from starwright.operators.keys import assign_surrogate_keys
 
 HISTORY = ("is_current", "start_date", "end_date")
@@ -57,14 +57,8 @@ class DimensionSpec:
         return {f.name: F.lit(values[f.name]).cast(f.dataType) for f in self.schema}
 
     def conform(self, df: DataFrame) -> DataFrame:
-        """Select the dimension's columns in order, cast to the declared types (missing ones NULL)."""
-        present = set(df.columns)
-        return df.select(
-            *[
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in self.schema.fields
-            ]
-        )
+        """The dimension's columns in order, with declared defaults for missing ones."""
+        return conform(df, self.schema)
 
 
 def _all_equal(pairs: list[tuple[Column, Column]]) -> Column:

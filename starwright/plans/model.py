@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 from starwright.operators.scd import DimensionSpec
+from starwright.sources.store import StoredTable
 
 _TYPES = {
     "long": T.LongType(),
@@ -20,15 +21,16 @@ _TYPES = {
 
 
 def schema(spec: str) -> T.StructType:
-    """Build a schema from ``"name type, name type, ..."`` using the aliases above."""
+    """Build a schema from ``"name type, name type = default, ..."`` using the aliases above; a default is an SQL expression."""
     fields = []
     for part in spec.split(","):
-        name, kind = part.split()
-        fields.append(T.StructField(name, _TYPES[kind], True))
+        column, _, default = part.partition("=")
+        name, kind = column.split()
+        fields.append(T.StructField(name, _TYPES[kind], True, {"default": default.strip()} if default else None))
     return T.StructType(fields)
 
 
-_HISTORY = "is_current int, start_date date, end_date date"
+_HISTORY = "is_current int = 1, start_date date = DATE'1970-01-01', end_date date = DATE'2099-12-31'"
 
 GEOGRAPHY = DimensionSpec(
     name="dim_geography",
@@ -136,6 +138,46 @@ FACT_SCHEMA = schema(
 CURSOR = "cdc_cursor"
 CURSOR_SCHEMA = schema("reader string, last_lsn string, advanced_at timestamp")
 
+# The latest state of the source's order headers and lines, tombstones included, from which changed fact lines are worked out.
+HEADERS = "cdc_order_headers"
+LINES = "cdc_order_lines"
+HEADER_SCHEMA = schema(
+    "order_id long, customer_id string, employee_id long, order_date date, required_date date, "
+    "shipped_date date, ship_via long, freight money, ship_name string, ship_address string, ship_city string, "
+    "ship_region string, ship_postal_code string, ship_country string, "
+    "lsn string, seq string, h_deleted int, h_arrived_at timestamp"
+)
+LINE_SCHEMA = schema(
+    "order_id long, product_id long, unit_price money, quantity int, discount discount, "
+    "lsn string, seq string, l_deleted int, l_arrived_at timestamp"
+)
+
+WINDOW_REPORTS = "window_reports"
+WINDOW_REPORT_SCHEMA = schema("window_no int, to_lsn string, upserted long, deleted long")
+
+REJECTS = "load_rejects"
+REJECT_SCHEMA = schema("source string, order_id long, product_id long, lsn string, seq string, operation int, reason string")
+
+FLAT_LINES = "flat_lines"
+FLAT_SCHEMA = schema(
+    "order_id long, product_id long, product_name string, category_name string, customer_id string, customer_name string, "
+    "employee_id long, employee_name string, shipper_id long, shipper_name string, order_date date, shipped_date date, "
+    "ship_country string, ship_region string, ship_city string, "
+    "unit_price money, quantity int, discount discount, freight money, line_total double"
+)
+
+# Every stored table. Facts and the order state are bucketed by order, since changes come by order.
+TABLES = {spec.name: StoredTable(spec.schema, (spec.key,)) for spec in DIMENSIONS} | {
+    BRIDGE: StoredTable(BRIDGE_SCHEMA, ("employee_key", "territory_key")),
+    FACT: StoredTable(FACT_SCHEMA, tuple(FACT_KEY), "order_id"),
+    HEADERS: StoredTable(HEADER_SCHEMA, ("order_id",), "order_id"),
+    LINES: StoredTable(LINE_SCHEMA, ("order_id", "product_id"), "order_id"),
+    CURSOR: StoredTable(CURSOR_SCHEMA, ("reader",)),
+    WINDOW_REPORTS: StoredTable(WINDOW_REPORT_SCHEMA, ("window_no",)),
+    REJECTS: StoredTable(REJECT_SCHEMA, tuple(REJECT_SCHEMA.names)),
+    FLAT_LINES: StoredTable(FLAT_SCHEMA),
+}
+
 CALENDAR_SCHEMA = schema(
     "date_key int, full_date date, day int, month int, month_name string, quarter int, year int, "
     "day_of_week int, day_name string, is_weekend int"

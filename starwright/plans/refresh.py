@@ -16,7 +16,6 @@ from starwright.plans import model
 from starwright.plans.changes import run_cdc_batch
 from starwright.plans.warehouse import SalesWarehouse
 
-FLAT_LINES = "flat_lines"
 LOAD_LOG = "load_log"
 DIMENSIONS = {
     spec.name: spec.schema
@@ -57,7 +56,7 @@ def logged_load(wh: SalesWarehouse, load_type: str, tables: dict[str, StructType
             ]
             stamped = {"load_type": load_type, "load_number": v, "status": status}
             rows = reduce(DataFrame.unionAll, counts).withColumns({c: F.lit(x) for c, x in stamped.items()})
-            rows.coalesce(1).write.mode("append").parquet(wh.store.path(LOAD_LOG))
+            rows.coalesce(1).write.mode("append").parquet(f"{wh.store.root}/{LOAD_LOG}")
 
 
 def refresh(wh: SalesWarehouse, day: dt.date, load_time: dt.datetime) -> DataFrame:
@@ -71,8 +70,8 @@ def refresh(wh: SalesWarehouse, day: dt.date, load_time: dt.datetime) -> DataFra
     with logged_load(wh, "changes", DIMENSIONS | {model.FACT: model.FACT_SCHEMA}):
         run_cdc_batch(wh, wh.sources.cdc_changes, load_time)
     flat = flat_lines(wh)
-    with logged_load(wh, "flat table", {FLAT_LINES: flat.schema}):
+    with logged_load(wh, "flat table", {model.FLAT_LINES: model.FLAT_SCHEMA}):
         v = wh.begin_load()
-        wh.store.write(FLAT_LINES, flat, v)
+        wh.store.write(model.FLAT_LINES, flat, v)
         wh.finish_load(v)
-    return wh.store.history(FLAT_LINES, flat.schema).filter(F.col("version") == v).drop("version")
+    return wh.store.history(model.FLAT_LINES, model.FLAT_SCHEMA).filter(F.col("version") == v).drop("version")

@@ -38,6 +38,16 @@ GEO_FROM_SHIP_TO = {
     "ship_postal_code": "postal_code",
 }
 
+# Columns of order lines and headers that name members, by dimension, with the members' own names for them.
+MEMBER_IDS = {
+    model.CUSTOMERS.name: {"customer_id": "customer_id"},
+    model.PRODUCTS.name: {"product_id": "product_id"},
+    model.EMPLOYEES.name: {"employee_id": "employee_id"},
+    model.SHIPPERS.name: {"ship_via": "shipper_id"},
+    model.GEOGRAPHY.name: GEO_FROM_SHIP_TO,
+}
+HEADER_MEMBERS = (model.CUSTOMERS, model.EMPLOYEES, model.SHIPPERS, model.GEOGRAPHY)
+
 # The position before every captured change: the order snapshot's log position.
 SNAPSHOT_LSN = "00000000000000000000"
 
@@ -48,7 +58,7 @@ class SalesWarehouse:
     def __init__(self, spark: SparkSession, sources: Sources, root: str, order_snapshot_day: dt.date):
         self.spark = spark
         self.sources = sources
-        self.store = TableStore(spark, root)
+        self.store = TableStore(spark, root, model.TABLES)
         self.order_snapshot_day = order_snapshot_day
         self.last_load = self.store.last_committed()
 
@@ -222,34 +232,26 @@ class SalesWarehouse:
 
     # -- facts ------------------------------------------------------------------------
 
-    def infer_and_lookup(self, lines: DataFrame, day: dt.date, v: int) -> DataFrame:
-        """Write placeholders for unknown ids (load ``v``), then add the five dimension keys.
+    def add_placeholders(self, rows: DataFrame, specs: tuple[DimensionSpec, ...], day: dt.date, v: int) -> None:
+        """Write placeholders (load ``v``) for the ids that ``rows`` name and no current member of ``specs`` holds.
 
-        A NULL single-column id gets key 0. The geography tuple of the ship-to
-        address is matched null-safely; an unknown tuple gets a placeholder.
+        The ids of all dimensions are gathered in one pass over ``rows``.
         """
-        refs = [
-            (model.CUSTOMERS, {"customer_id": "customer_id"}, "customer_key"),
-            (model.PRODUCTS, {"product_id": "product_id"}, "product_key"),
-            (model.EMPLOYEES, {"employee_id": "employee_id"}, "employee_key"),
-            (model.SHIPPERS, {"ship_via": "shipper_id"}, "shipper_key"),
-        ]
-        for spec, on, _ in refs:
-            ids = lines.select(*[F.col(s).alias(t) for s, t in on.items()])
-            self._write(spec, infer_members(spec, ids, self.visible(spec, v), day), v)
-        geo_ids = lines.select(*[F.col(s).alias(t) for s, t in GEO_FROM_SHIP_TO.items()])
-        self._write(model.GEOGRAPHY, infer_members(model.GEOGRAPHY, geo_ids, self.visible(model.GEOGRAPHY, v), day), v)
-        return self.lookup_keys(lines, v)
+        columns = [c for spec in specs for c in MEMBER_IDS[spec.name]]
+        sets = [list(MEMBER_IDS[spec.name]) for spec in specs]
+        named = rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("_set")).persist()
+        try:
+            for spec, ids in zip(specs, sets):
+                which = int("".join("0" if c in ids else "1" for c in columns), 2)
+                own = named.where(F.col("_set") == which).select(*[F.col(c).alias(t) for c, t in MEMBER_IDS[spec.name].items()])
+                self._write(spec, infer_members(spec, own, self.visible(spec, v), day), v)
+        finally:
+            named.unpersist()
 
     def lookup_keys(self, lines: DataFrame, v: int) -> DataFrame:
         """Add the current members' keys (including load ``v``); NULL ids give 0."""
-        for spec, ids in (
-            (model.CUSTOMERS, {"customer_id": "customer_id"}),
-            (model.PRODUCTS, {"product_id": "product_id"}),
-            (model.EMPLOYEES, {"employee_id": "employee_id"}),
-            (model.SHIPPERS, {"ship_via": "shipper_id"}),
-        ):
-            lines = with_member_key(lines, self.current(spec, v + 1), ids, spec.key, without_id=0)
+        for spec in (model.CUSTOMERS, model.PRODUCTS, model.EMPLOYEES, model.SHIPPERS):
+            lines = with_member_key(lines, self.current(spec, v + 1), MEMBER_IDS[spec.name], spec.key, without_id=0)
         return with_member_key(lines, self.current(model.GEOGRAPHY, v + 1), GEO_FROM_SHIP_TO, "geography_key")
 
     @staticmethod
@@ -288,8 +290,8 @@ class SalesWarehouse:
         """Load the fact from the order snapshot; placeholders first, the cursor last."""
         v = self.begin_load()
         lines = self.snapshot_lines()
-        keyed = self.infer_and_lookup(lines, self.order_snapshot_day, v)
-        self._write(model.FACT, self.fact_rows(keyed, load_time), v)
+        self.add_placeholders(lines, (*HEADER_MEMBERS, model.PRODUCTS), self.order_snapshot_day, v)
+        self._write(model.FACT, self.fact_rows(self.lookup_keys(lines, v), load_time), v)
         self.seed_cursor("batch", snapshot_lsn, load_time, v)
         self.finish_load(v)
         return v

@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job in the package expects. Time zone UTC makes date keys and
 # minute buckets independent of the machine; AQE coalesces small shuffles and
-# splits skewed join partitions (one product sits on a tenth of all lines).
+# splits skewed join partitions (one product sits on a tenth of all lines). Tables
+# bucketed by order are joined by order and product without shuffling them again.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

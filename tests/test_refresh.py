@@ -18,7 +18,7 @@ def test_refresh_twice_and_log(spark, sf001):
     with pytest.raises(ValueError), logged_load(wh, "broken", fact):
         wh.begin_load()
         raise ValueError("made up for the test")
-    log = spark.read.parquet(wh.store.path(LOAD_LOG))
+    log = spark.read.parquet(f"{wh.store.root}/{LOAD_LOG}")
     runs = {(r["load_type"], r["status"]): r["n"] for r in log.groupBy("load_type", "status").agg({"load_number": "count"}).toDF("load_type", "status", "n").collect()}
     assert runs == {("extracts", "success"): 16, ("changes", "success"): 8, ("flat table", "success"): 2, ("broken", "failed"): 1}
     assert log.filter("table_name = 'flat_lines' AND rows_loaded = 0").isEmpty()
