@@ -67,36 +67,41 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
-def _is_object(text: Column) -> Column:
-    return F.coalesce(F.regexp_like(F.ltrim(text), F.lit(r"^\{")), F.lit(False))
+# A log position: 10 bytes in hex. Others have no place in the order of changes.
+POSITION_PATTERN = r"^[0-9A-Fa-f]{20}$"
+
+
+def _json_type(path: str) -> Column:
+    """Type of the value at ``path`` of the parsed message, such as STRING or OBJECT<...>; NULL where there is none."""
+    return F.schema_of_variant(F.variant_get("_json", path, "variant"))
 
 
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add the parsed envelope, validity and the reason a record is invalid.
 
-    Valid: the value is a JSON object with text op I, U or D, a table, an lsn, a
-    ``yyyy-MM-ddTHH:mm:ssZ`` ts and an object ``after``.
+    Valid: the value is a JSON object with text op I, U or D, text table and lsn, a text ts
+    like ``yyyy-MM-ddTHH:mm:ssZ`` and an object ``after``.
     """
-    v = F.col("msg_value")
-    env = F.from_json(v, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = records.withColumn("_env", env).withColumn(
-        "_ts_ok", F.coalesce(F.regexp_like(F.col("_env.ts"), F.lit(TS_PATTERN)), F.lit(False))
-    )
+    env = F.from_json("msg_value", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = records.withColumn("_env", env).withColumn("_json", F.try_parse_json("msg_value"))
+    is_text = lambda field: F.coalesce(_json_type(f"$.{field}") == "STRING", F.lit(False))
+    is_object = lambda path: F.coalesce(_json_type(path).startswith("OBJECT"), F.lit(False))
+    parsed = parsed.withColumn("_ts_ok", is_text("ts") & F.coalesce(F.regexp_like(F.col("_env.ts"), F.lit(TS_PATTERN)), F.lit(False)))
     event_ts = F.when(F.col("_ts_ok"), F.try_to_timestamp(F.col("_env.ts"), F.lit(TS_FORMAT)))
-    is_object = F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False)) & _is_object(v)
     reason = (
-        F.when(~is_object, "value is not a JSON object")
+        F.when(~is_object("$"), "value is not a JSON object")
         .when(~F.coalesce(F.col("_env.op").isin("I", "U", "D"), F.lit(False)), "op missing or not I, U or D")
-        .when(F.col("_env.table").isNull(), "table missing")
-        .when(F.col("_env.lsn").isNull(), "lsn missing")
+        .when(~is_text("table"), "table missing or not text")
+        .when(~is_text("lsn"), "lsn missing or not text")
         .when(F.col("_event_ts").isNull(), "ts missing or malformed")
-        .when(~_is_object(F.get_json_object(v, "$.after")), "after missing or not an object")
+        .when(~is_object("$.after"), "after missing or not an object")
     )
     return (
         parsed.withColumn("_event_ts", event_ts)
-        .withColumn("_is_object", is_object)
+        .withColumn("_is_object", is_object("$"))
         .withColumn("_reason", reason)
         .withColumn("valid", F.col("_reason").isNull())
+        .drop("_json")
     )
 
 
@@ -176,10 +181,15 @@ def _row_date(c: Column) -> Column:
     return F.to_date(F.try_to_timestamp(c, F.lit(ROW_TS_FORMAT)))
 
 
+def _placed(parsed: DataFrame, table: str) -> DataFrame:
+    """Valid messages of ``table`` whose lsn is a log position; with any other, a change could outrank all later ones."""
+    return parsed.filter(F.col("valid") & (F.col("_env.table") == table) & F.regexp_like(F.col("_env.lsn"), F.lit(POSITION_PATTERN)))
+
+
 def header_images(parsed: DataFrame) -> DataFrame:
     """Header changes from valid Orders messages; ties on lsn go to the later offset."""
     a = "_env.after."
-    rows = parsed.filter(F.col("valid") & (F.col("_env.table") == "Orders") & F.col(a + "OrderID").isNotNull())
+    rows = _placed(parsed, "Orders").filter(F.col(a + "OrderID").isNotNull())
     return rows.select(
         F.col(a + "OrderID").alias("order_id"),
         F.rtrim(F.col(a + "CustomerID")).alias("customer_id"),
@@ -205,12 +215,7 @@ def header_images(parsed: DataFrame) -> DataFrame:
 def line_images(parsed: DataFrame) -> DataFrame:
     """Line changes from valid OrderDetails messages."""
     a = "_env.after."
-    rows = parsed.filter(
-        F.col("valid")
-        & (F.col("_env.table") == "OrderDetails")
-        & F.col(a + "OrderID").isNotNull()
-        & F.col(a + "ProductID").isNotNull()
-    )
+    rows = _placed(parsed, "OrderDetails").filter(F.col(a + "OrderID").isNotNull() & F.col(a + "ProductID").isNotNull())
     return rows.select(
         F.col(a + "OrderID").alias("order_id"),
         F.col(a + "ProductID").alias("product_id"),
