@@ -18,7 +18,7 @@ from starwright.functions.columns import as_hex, register_sql_functions
 from starwright.operators import keys as key_ops
 from starwright.operators import scd
 from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
-from starwright.plans import assets, kpis, model, monitoring, operations, reports
+from starwright.plans import analysis, assets, comparison, kpis, model, monitoring, operations, rejects, reports, supplier_history
 from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
 from starwright.plans.changes import run_cdc_batch, seed_state, window_reports
 from starwright.plans.refresh import refresh
@@ -27,7 +27,7 @@ from starwright.plans.staging import extract_to_staging
 from starwright.plans.warehouse import SalesWarehouse, control_totals
 from starwright.session import configure, scratch_folder
 from starwright.sources.objects import read_json_catalog, write_json_catalog, write_objects
-from starwright.sources.store import TableStore
+from starwright.sources.store import StoredTable, TableStore
 from starwright.sources.tables import Sources, extract_of_day, latest_extract
 from starwright.streaming.consumer import (
     read_records,
@@ -267,6 +267,36 @@ def inferred_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.missing_members(reports.current_lines(sources), sources)
 
 
+# -- orders over time ------------------------------------------------------------------------
+
+CALENDAR_START = dt.date(2021, 1, 1)
+
+
+def fulfilment_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, due and shipped on each day, and the backlog left open that evening."""
+    return analysis.fulfilment_calendar(orders_with_lines(_sources(spark, source_dir)), CALENDAR_START, SNAPSHOT_DAY)
+
+
+def orders_by_weekdays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by the weekday they were placed and the weekday they were shipped."""
+    return analysis.orders_by_weekdays(orders_with_lines(_sources(spark, source_dir)))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's new customers, and how many of them ordered again in every later month."""
+    return analysis.customer_retention(order_lines(_sources(spark, source_dir)))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than by chance."""
+    return analysis.bought_together(order_lines(_sources(spark, source_dir)))
+
+
+def dimension_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the last night's extracts changed in suppliers, customers, products and employees."""
+    return comparison.dimension_changes(_sources(spark, source_dir), EXTRACT_DAYS[2])
+
+
 # -- warehouse loads -------------------------------------------------------------------------
 
 INITIAL_LOAD_TIME = dt.datetime(2024, 4, 30, 23, 0, 0, tzinfo=dt.timezone.utc)
@@ -436,6 +466,66 @@ def cdc_window_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return window_reports(wh)
 
 
+FOLDED_WINDOWS = 50
+
+
+def window_ends(changes: DataFrame, windows: int) -> list[str]:
+    """Log positions that cut ``changes`` into ``windows`` parts, or into one for each position if there are fewer."""
+    positions = key_ops.assign_surrogate_keys(changes.select(as_hex("start_lsn").alias("lsn")).distinct(), ["lsn"], "place")
+    part = F.ceil(F.col("place") * min(windows, positions.count()) / F.lit(positions.count()))
+    return [r[0] for r in positions.groupBy(part.alias("part")).agg(F.max("lsn").alias("lsn")).select("lsn").orderBy("lsn").collect()]
+
+
+def compact_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines by month from a fact that took its changes in many small loads and was compacted twice."""
+    wh = build_cdc_ready(spark, source_dir, "compact-fact")
+    ends = window_ends(wh.sources.cdc_changes, FOLDED_WINDOWS)
+    for number, end in enumerate(ends, 1):
+        run_cdc_batch(wh, wh.sources.cdc_changes, CDC_LOAD_TIME, end)
+        if number in (len(ends) // 2, len(ends)):
+            wh.store.compact()
+    return operations.lines_by_month(wh.fact())
+
+
+def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and changes that no load could take, from the table that keeps them, with the reason."""
+    sources = _sources(spark, source_dir)
+    store = TableStore(spark, scratch_folder(spark, "rejects"), model.TABLES)
+    v = store.begin()
+    store.write(model.REJECTS, rejects.rejected_rows(sources.order_details, sources.orders, sources.cdc_changes), v)
+    store.commit(v)
+    return store.history(model.REJECTS, model.REJECT_SCHEMA).drop("version")
+
+
+def supplier_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of each supplier since its latest extract, from the captured changes."""
+    sources = _sources(spark, source_dir)
+    store = TableStore(spark, scratch_folder(spark, "supplier-history"), supplier_history.TABLES)
+    supplier_history.start_history(store, latest_extract(sources.suppliers, ["supplier_id"]))
+    supplier_history.load_changes(store, sources.table("cdc_supplier_changes"))
+    return supplier_history.history(store)
+
+
+SUPPLIER_LOADS = StoredTable(
+    model.schema(
+        "start_lsn binary, seqval binary, operation int, supplier_id long, company_name string, contact_name string, "
+        "is_current int = 1, start_date date = DATE'1970-01-01', end_date date = DATE'2099-12-31'"),
+    ("start_lsn", "seqval", "operation"))
+
+
+def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New and deleted suppliers in one table: columns that a load leaves out hold the table's declared defaults."""
+    changes = _sources(spark, source_dir).table("cdc_supplier_changes")
+    store = TableStore(spark, scratch_folder(spark, "supplier-loads"), {"supplier_loads": SUPPLIER_LOADS})
+    given = ["start_lsn", "seqval", "operation", "supplier_id", "company_name", "contact_name"]
+    unknown_end = {"is_current": F.lit(0), "end_date": F.lit(None)}
+    for rows in (changes.where("operation = 2").select(*given), changes.where("operation = 1").select(*given).withColumns(unknown_end)):
+        v = store.begin()
+        store.write("supplier_loads", rows, v)
+        store.commit(v)
+    return store.history("supplier_loads", SUPPLIER_LOADS.schema).drop("version")
+
+
 def cdc_range_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return range_scan(_sources(spark, source_dir).cdc_changes, CDC_SCAN_LO, CDC_SCAN_HI)
 

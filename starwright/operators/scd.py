@@ -169,6 +169,16 @@ def insert_only_merge(
     return spec.conform(_keys(members, spec, visible, start_after))
 
 
+def missing_members(spec: DimensionSpec, ids: DataFrame, visible: DataFrame) -> DataFrame:
+    """Business keys in ``ids`` that no current member holds. NULL single-column ids name none."""
+    bk = list(spec.business_key)
+    wanted = ids.select(*bk).distinct()
+    if len(bk) == 1:
+        wanted = wanted.filter(F.col(bk[0]).isNotNull())
+    current = visible.filter(F.col("is_current") == 1) if spec.has_history else visible
+    return wanted.alias("s").join(current.alias("c"), _key_match(spec, "s", "c"), "left_anti")
+
+
 def infer_members(
     spec: DimensionSpec,
     ids: DataFrame,
@@ -182,15 +192,8 @@ def infer_members(
     (facts give them key 0). Placeholders are current from ``day`` and carry
     ``is_inferred = 1``; running it twice for the same ids adds nothing.
     """
-    bk = list(spec.business_key)
-    wanted = ids.select(*bk).distinct()
-    if len(bk) == 1:
-        wanted = wanted.filter(F.col(bk[0]).isNotNull())
-    current = visible.filter(F.col("is_current") == 1) if spec.has_history else visible
-    missing = wanted.alias("s").join(current.alias("c"), _key_match(spec, "s", "c"), "left_anti")
-
-    values = spec.placeholder(day) | {c: F.col(c) for c in bk}
-    rows = missing.select(*[v.alias(c) for c, v in values.items() if c != spec.key])
+    values = spec.placeholder(day) | {c: F.col(c) for c in spec.business_key}
+    rows = missing_members(spec, ids, visible).select(*[v.alias(c) for c, v in values.items() if c != spec.key])
     return spec.conform(_keys(rows, spec, visible, start_after))
 
 

@@ -38,3 +38,12 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
             F.when(iso_weekday >= 6, 1).otherwise(0).alias("is_weekend"),
         )
     )
+
+
+def in_role(calendar: DataFrame, role: str, *columns: str) -> DataFrame:
+    """The calendar for one role of a date: ``<role>_date``, ``<role>_date_key`` and ``columns`` with the role before their names.
+
+    So one calendar can be joined several times, such as for the order date and the shipping date.
+    """
+    return calendar.select(
+        F.col("full_date").alias(f"{role}_date"), F.col("date_key").alias(f"{role}_date_key"), *[F.col(c).alias(f"{role}_{c}") for c in columns])

@@ -20,6 +20,7 @@ from starwright.operators.scd import (
     DimensionSpec,
     infer_members,
     insert_only_merge,
+    missing_members,
     reject_duplicate_keys,
     scd1_merge,
     scd2_merge,
@@ -244,7 +245,9 @@ class SalesWarehouse:
             for spec, ids in zip(specs, sets):
                 which = int("".join("0" if c in ids else "1" for c in columns), 2)
                 own = named.where(F.col("_set") == which).select(*[F.col(c).alias(t) for c, t in MEMBER_IDS[spec.name].items()])
-                self._write(spec, infer_members(spec, own, self.visible(spec, v), day), v)
+                missing = missing_members(spec, own, self.visible(spec, v))
+                if not missing.isEmpty():
+                    self._write(spec, infer_members(spec, missing, self.visible(spec, v), day), v)
         finally:
             named.unpersist()
 

@@ -81,12 +81,12 @@ class TableStore:
         """A new load number, above all that were ever begun."""
         epoch = self.epoch()
         self._own = max(self._numbers(epoch, BEGUN), default=0) + 1
-        self._write_marker(epoch, BEGUN, self._marker(None), self._own)
+        self._mark_begun(epoch, self._own)
         return self._own
 
     def commit(self, version: int, owner: str | None = None) -> None:
         """Record load ``version`` as finished; readers then see it. ``owner`` names the work it did."""
-        self._write_marker(self.epoch(), FINISHED, self._marker(owner), version)
+        self._write_partition(f"{self._folder(self.epoch())}/{FINISHED}", self._marker(owner), version)
 
     def is_done(self, owner: str) -> bool:
         """Whether a finished load did the work that ``owner`` names."""
@@ -112,12 +112,16 @@ class TableStore:
         epoch = self.epoch()
         return len(self._numbers(epoch, BEGUN) - {epoch})
 
+    def _mark_begun(self, epoch: int, version: int) -> None:
+        """A load that has begun is a folder named after it."""
+        from starwright.session import arrow_filesystem
+
+        filesystem, path = arrow_filesystem(f"{self._folder(epoch)}/{BEGUN}/version={version}")
+        filesystem.create_dir(path, recursive=True)
+
     def _marker(self, owner: str | None) -> DataFrame:
         return self.spark.range(1).select(F.lit(owner).cast("string").alias("owner"), F.current_timestamp().alias("at"))
 
-    def _write_marker(self, epoch: int, name: str, rows: DataFrame, version: int) -> None:
-        self._write_partition(f"{self._folder(epoch)}/{name}", rows, version)
-
     def _owners(self) -> DataFrame:
         epoch = self.epoch()
         if not self._numbers(epoch, FINISHED):
@@ -255,8 +259,8 @@ class TableStore:
             stored = self._stored(epoch, name)[1]
             wanted = buckets or stored or self.buckets
             self._write(version, name, self._folded(name, table, version), version, wanted, in_buckets=stored == wanted)
-        self._write_marker(version, BEGUN, self._marker(None), version)
-        self._write_marker(version, FINISHED, self._last_batches(), version)
+        self._mark_begun(version, version)
+        self._write_partition(f"{self._folder(version)}/{FINISHED}", self._last_batches(), version)
         return version
 
     def _folded(self, name: str, table: StoredTable, before: int) -> DataFrame:

@@ -35,6 +35,23 @@ def test_incremental_load_matches_row_by_row_replay(spark, which):
     assert rows_equal(got, want_rows), (len(got), len(want_rows))
 
 
+def test_a_load_keeps_the_changes_it_rejects_once(spark, odd, monkeypatch):
+    wh = jobs.build_cdc_ready(spark, odd, "rejects")
+    with monkeypatch.context() as broken:
+        def fail(*_):
+            raise OSError("the disk is full")  # made up for this test
+
+        broken.setattr(type(wh), "seed_cursor", fail)
+        with pytest.raises(OSError):
+            run_cdc_batch(wh, wh.sources.cdc_changes, jobs.CDC_LOAD_TIME)
+    run_cdc_batch(wh, wh.sources.cdc_changes, jobs.CDC_LOAD_TIME)
+    rejected = wh.store.history(model.REJECTS, model.REJECT_SCHEMA).collect()
+    want = [c for c in brute_force.table(odd, "cdc_changes") if c["capture_instance"] == "dbo_Order_Details" and c["operation"] != 3 and c["product_id"] is None]
+    assert sorted((r["order_id"], r["lsn"], r["seq"]) for r in rejected if r["reason"] == "no product") == sorted(
+        (c["order_id"], c["start_lsn"].hex(), c["seqval"].hex()) for c in want)
+    assert want
+
+
 def test_split_windows_give_the_same_rows(spark, sf001):
     one = jobs.build_cdc_ready(spark, sf001, "cdc-one")
     run_cdc_batch(one, one.sources.cdc_changes, jobs.CDC_LOAD_TIME)
