@@ -29,7 +29,8 @@ LEAST_CERTAINTY = 0.9
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset(ascii_letters + digits + "._%+-")
 _NUMERIC = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # No match begins inside a run of digits, so a long run is looked at once.
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -50,7 +51,7 @@ def passes_luhn(number: str) -> bool:
 
 def _holds(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in text.split("."))
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in text.split(".")))
     number = _digits(text)
     return 12 <= len(number) <= 19 and passes_luhn(number) if kind == "card" else 9 <= len(number) <= 15
 
