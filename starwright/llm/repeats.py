@@ -113,21 +113,24 @@ def shorter_stretches(text: bytes, places: np.ndarray, size: int) -> tuple[np.nd
     return _place(low, anchor - low, count), key, Hashes(data, 1).between(low, low + count - 1 + WINDOW)
 
 
-ROWS = "id long, place long, block long, whole long"
+ROWS = "id long, copy long, place long, block long, whole long"
+DOCUMENT = ["id", "copy"]
+# Stands for a null doc_id.
+NO_ID = -(1 << 63)
 ROWS_AT_A_TIME = 100_000
 
 
 def _batch(columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "place", "block", "whole"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "copy", "place", "block", "whole"])
 
 
 def _stretch_rows(texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
-            ids, at = batch.column(0).to_numpy(), 0
-            for group in text_groups(batch.column(1).to_pylist()):
+            ids, copies, at = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            for group in text_groups(batch.column(2).to_pylist()):
                 text, *found = stretches([t.encode("utf-8", "replace") for t in group])
-                yield _batch((ids[at + text], *found))
+                yield _batch((ids[at + text], copies[at + text], *found))
                 at += len(group)
 
     return texts.mapInArrow(run, ROWS)
@@ -137,9 +140,9 @@ def _shorter_rows(texts: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             made, rows = [], 0
-            for id_, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for id_, copy, text, places in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 found = shorter_stretches(text.encode("utf-8", "replace"), np.array(places), size)
-                made.append((np.full(len(found[0]), id_), *found))
+                made.append((np.full(len(found[0]), id_), np.full(len(found[0]), copy), *found))
                 rows += len(found[0])
                 if rows >= ROWS_AT_A_TIME:
                     yield _batch(map(np.concatenate, zip(*made)))
@@ -155,11 +158,11 @@ def _seen_earlier(rows: DataFrame) -> DataFrame:
 
     Stretches that share neither block nor text with others are gone.
     """
-    here, in_block = F.struct("id", "place"), Window.partitionBy("block")
-    rows = rows.withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy("id", "place")))
+    here, in_block = F.struct(*DOCUMENT, "place"), Window.partitionBy("block")
+    rows = rows.withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy(*DOCUMENT, "place")))
     rows = rows.withColumn("mixed", F.min("whole").over(in_block) != F.max("whole").over(in_block))
     again = here != F.col("first")
-    return rows.where(again | F.col("mixed")).groupBy("id").agg(F.collect_set(F.col("place") + again.cast("long")).alias("places"))
+    return rows.where(again | F.col("mixed")).groupBy(*DOCUMENT).agg(F.collect_set(F.col("place") + again.cast("long")).alias("places"))
 
 
 def _cut(docs: DataFrame) -> DataFrame:
@@ -183,23 +186,32 @@ def _cut(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Texts with ``id`` and ``copy``, which together name one text: ``copy`` is 0 unless several rows share the id."""
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    shared = texts.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared"))
+    if shared.isEmpty():
+        return texts.select("id", F.lit(0).cast("long").alias("copy"), "text")
+    return texts.join(shared, "id", "left").select("id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("copy"), "text")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     A byte is removed if any string of ``WINDOW`` bytes over it also starts earlier, that is
     in a document of smaller doc_id or further ahead in the same one. Null texts count as
-    empty. Rows of one doc_id must be copies; each gets the same result. A null doc_id
-    comes before all others.
+    empty. A null doc_id comes before all others. Different texts that share a doc_id, or have
+    none, are documents of their own, in order of a hash. Rows that are copies of each other,
+    doc_id included, are one document, and each gets its result.
     """
-    null_id = -(1 << 63)
-    texts = docs.select(F.coalesce("doc_id", F.lit(null_id)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = _numbered(docs)
     of_kind = lambda again: F.filter("places", lambda p: p % 2 == again)
     places = _seen_earlier(_stretch_rows(texts))
-    repeated = places.select("id", of_kind(1).alias("places"))
+    repeated = places.select(*DOCUMENT, of_kind(1).alias("places"))
     for size in SHORTER:
-        unclear = places.select("id", of_kind(0).alias("places")).where(F.size("places") > 0)
-        places = _seen_earlier(_shorter_rows(texts.join(unclear, "id").select("id", "text", "places"), size))
-        repeated = repeated.union(places.select("id", of_kind(1).alias("places")))
-    found = repeated.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    cut = _cut(texts.join(found, "id", "left").select("id", "text", "places"))
-    return cut.select(F.when(F.col("id") != null_id, F.col("id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+        unclear = places.select(*DOCUMENT, of_kind(0).alias("places")).where(F.size("places") > 0)
+        places = _seen_earlier(_shorter_rows(texts.join(unclear, DOCUMENT).select(*DOCUMENT, "text", "places"), size))
+        repeated = repeated.union(places.select(*DOCUMENT, of_kind(1).alias("places")))
+    found = repeated.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("places"))
+    cut = _cut(texts.join(found, DOCUMENT, "left").select("id", "text", "places"))
+    return cut.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
