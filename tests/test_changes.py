@@ -1,10 +1,12 @@
 """Incremental loads from the change table and the message stream."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starwright import jobs
-from starwright.plans import model
+from starwright.plans import model, operations
 from starwright.plans.changes import run_cdc_batch
 
 from tests import brute_force
@@ -52,6 +54,26 @@ def test_a_load_keeps_the_changes_it_rejects_once(spark, odd, monkeypatch):
     assert want
 
 
+def test_compacting_between_windows_changes_nothing(spark):
+    folder = f"{data_root()}/sf0.001"
+    wh = jobs.build_cdc_ready(spark, folder, "compacted")
+    ends = jobs.window_ends(wh.sources.cdc_changes, 4)
+    for number, end in enumerate(ends):
+        assert run_cdc_batch(wh, wh.sources.cdc_changes, jobs.CDC_LOAD_TIME, end)
+        if number % 2:
+            wh.store.compact()
+    assert len(ends) == 4 and run_cdc_batch(wh, wh.sources.cdc_changes, jobs.CDC_LOAD_TIME) is None
+    assert len(wh.fact().inputFiles()) <= wh.store.buckets
+    want = {k: v for k, v in brute_force.replay_changes(folder).items()}
+    assert rows_equal(business_rows(wh.fact()), [(*k, *[v[c] for c in BUSINESS[2:]]) for k, v in want.items()])
+    months = {r["month"]: (r["live_lines"], r["deleted_lines"]) for r in operations.lines_by_month(wh.fact()).collect()}
+    counted = {}
+    for row in want.values():
+        key = row["order_date_key"] and dt.date(row["order_date_key"] // 10_000, row["order_date_key"] // 100 % 100, 1)
+        counted.setdefault(key, [0, 0])[row["is_deleted"]] += 1
+    assert months == {k: tuple(v) for k, v in counted.items()}
+
+
 def test_split_windows_give_the_same_rows(spark, sf001):
     one = jobs.build_cdc_ready(spark, sf001, "cdc-one")
     run_cdc_batch(one, one.sources.cdc_changes, jobs.CDC_LOAD_TIME)
