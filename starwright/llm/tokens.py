@@ -4,7 +4,7 @@ A data file is a run of records, each framed as
 
     length of the payload   unsigned 64 bits, little-endian
     checksum of the length  unsigned 32 bits
-    payload                 token ids, unsigned 32 bits each, little-endian
+    payload                 token ids, little-endian, 16 bits each if all of the tokenizer's fit, else 32
     checksum of the payload unsigned 32 bits
 
 A checksum is a CRC-32, rotated and shifted by a constant: a plain one would read as valid
@@ -42,7 +42,6 @@ WORDS_AT_A_TIME = 50_000
 # Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 1_000_000
 _WORD_ENDS = re.compile(r"(?<=\S)(?= )")
-_SPACE_IN_A_RUN = re.compile(r"\s ")
 
 
 def masked_checksum(data: bytes) -> int:
@@ -79,12 +78,13 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
+        self.kind = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         """Look up words that follow a space."""
@@ -95,7 +95,7 @@ class WordEncoder:
         rest = iter(w for w in new if w and not w[0].isspace() and not w[-1].isspace())
         while part := list(islice(rest, WORDS_AT_A_TIME)):
             data = self._whole(" " + " ".join(part))
-            starts = (np.flatnonzero(self.opens_word[np.frombuffer(data, "<u4")]) * 4).tolist()
+            starts = (np.flatnonzero(self.opens_word[np.frombuffer(data, self.kind)]) * self.kind.itemsize).tolist()
             self.known.update(zip(part, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
         self.known.update((w, self._whole(" " + w)) for w in new if w not in self.known)
 
@@ -104,15 +104,22 @@ class WordEncoder:
         words = pc.split_pattern(pa.array([after for _, _, after in cut], pa.large_string()), pattern=" ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        which, edges = coded.indices.to_numpy(), words.offsets.to_numpy()
+        # Words after which a further space continues a run of white space; the last word of a text has none after it.
+        runs = np.append(0, np.cumsum(np.array([not w or w[-1].isspace() for w in distinct], bool)[which]))
+        mixed = runs[np.maximum(edges[1:] - 1, edges[:-1])] > runs[edges[:-1]]
         self._learn(distinct)
-        ids, which, edges = [self.known[w] for w in distinct], coded.indices.to_numpy().tolist(), words.offsets.to_numpy().tolist()
-        return [
-            (self._whole(first) if first else b"") + (b"".join(map(ids.__getitem__, which[a:b])) if space else b"")
-            for (first, space, _), a, b in zip(cut, edges, edges[1:])
-        ]
+        ids, which, edges = [self.known[w] for w in distinct], which.tolist(), edges.tolist()
+        made = []
+        for text, (first, space, _), a, b, whole in zip(texts, cut, edges, edges[1:], mixed.tolist()):
+            if whole or space and first[-1:].isspace():
+                made.append(self._whole(text))
+            else:
+                made.append((self._whole(first) if first else b"") + (b"".join(map(ids.__getitem__, which[a:b])) if space else b""))
+        return made
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as unsigned little-endian 32-bit numbers."""
+        """Ids of each text as unsigned little-endian numbers of ``kind``."""
         parts, owner = [], []
         for i, text in enumerate(texts):
             at = 0
@@ -121,11 +128,9 @@ class WordEncoder:
                 at = end.start()
             parts.append(text[at:])
             owner += [i] * (len(parts) - len(owner))
-        mixed = [bool(_SPACE_IN_A_RUN.search(p)) for p in parts]
-        by_word = iter(self._by_word([p for p, m in zip(parts, mixed) if not m]))
         ids: list[list[bytes]] = [[] for _ in texts]
-        for i, part, whole in zip(owner, parts, mixed):
-            ids[i].append(self._whole(part) if whole else next(by_word))
+        for i, part in zip(owner, self._by_word(parts)):
+            ids[i].append(part)
         return [b"".join(x) for x in ids]
 
 
@@ -135,7 +140,7 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-INDEX = "part int, file string, doc_id long, offset long, length long, n_tokens long, tokens_before long"
+INDEX = "part int, file string, doc_id long, offset long, length long, id_bytes long, n_tokens long, tokens_before long"
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> None:
@@ -147,11 +152,13 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     counts as empty and gives a record with the end id alone. A task that is run again writes
     a file of its own, and the index names only the files of tasks that finished.
     """
-    end, names = struct.pack("<I", end_id), T.StructType.fromDDL(INDEX).names
+    names = T.StructType.fromDDL(INDEX).names
 
     def write(batches):
         filesystem, base = arrow_filesystem(folder)
         filesystem.create_dir(base, recursive=True)
+        encoder = _encoder(tokenizer)
+        end, width = np.array(end_id, encoder.kind).tobytes(), encoder.kind.itemsize
         part, out, offset, before = TaskContext.get().partitionId(), None, 0, 0
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:8]}.bin"
         for batch in batches:
@@ -159,11 +166,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             for group in text_groups(batch.column(1).to_pylist()):
                 out = out or filesystem.open_output_stream(f"{base}/{name}")
                 rows = []
-                for payload in _encoder(tokenizer).encode(group):
+                for payload in encoder.encode(group):
                     record = framed(payload + end)
                     out.write(record)
-                    count = len(payload) // 4 + 1
-                    rows.append((offset, len(record), count, before))
+                    count = len(payload) // width + 1
+                    rows.append((offset, len(record), width, count, before))
                     offset, before = offset + len(record), before + count
                 places = [pa.array(x, pa.int64()) for x in zip(*rows)]
                 n = len(rows)
@@ -189,12 +196,12 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Rows of an index, in any choice and order, each with ``ids``, the payload of its record.
+    """Rows of an index, in any choice and order, each with ``ids``: 32-bit unsigned little-endian numbers.
 
     Both checksums of every record are verified. Records that follow each other in a file are read together.
     """
     schema = T.StructType([*index.schema, T.StructField("ids", T.BinaryType())])
-    places = [index.columns.index(c) for c in ("file", "offset", "length")]
+    places = [index.columns.index(c) for c in ("file", "offset", "length", "id_bytes")]
 
     def read(batches):
         filesystem, base = arrow_filesystem(folder)
@@ -202,14 +209,14 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             rows = list(zip(*(batch.column(i).to_pylist() for i in places)))
             at = 0
             while at < len(rows):
-                name, low, length = rows[at]
+                name, low, length, _ = rows[at]
                 end, high = at + 1, low + length
                 while end < len(rows) and rows[end][:2] == (name, high) and high + rows[end][2] - low <= READ_BYTES:
                     high += rows[end][2]
                     end += 1
                 with filesystem.open_input_file(f"{base}/{name}") as source:
                     data = memoryview(source.read_at(high - low, low))
-                found = [unframed(data[offset - low:]) for _, offset, _ in rows[at:end]]
+                found = [np.frombuffer(unframed(data[offset - low:]), f"<u{width}").astype("<u4").tobytes() for _, offset, _, width in rows[at:end]]
                 yield pa.RecordBatch.from_arrays([*batch.slice(at, end - at).columns, pa.array(found, pa.binary())], names=schema.names)
                 at = end
 
