@@ -113,56 +113,63 @@ def shorter_stretches(text: bytes, places: np.ndarray, size: int) -> tuple[np.nd
     return _place(low, anchor - low, count), key, Hashes(data, 1).between(low, low + count - 1 + WINDOW)
 
 
-ROWS = "id long, copy long, place long, block long, whole long"
-DOCUMENT = ["id", "copy"]
+ROWS = ["place", "block", "whole"]
 # Stands for a null doc_id.
 NO_ID = -(1 << 63)
 ROWS_AT_A_TIME = 100_000
 
 
-def _batch(columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["id", "copy", "place", "block", "whole"])
+def _schema(keys: list[str]) -> str:
+    return ", ".join(f"{c} long" for c in [*keys, *ROWS])
 
 
-def _stretch_rows(texts: DataFrame) -> DataFrame:
+def _batch(columns, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=names)
+
+
+def _stretch_rows(texts: DataFrame, keys: list[str]) -> DataFrame:
+    names = [*keys, *ROWS]
+
     def run(batches):
         for batch in batches:
-            ids, copies, at = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
-            for group in text_groups(batch.column(2).to_pylist()):
+            named, at = [batch[c].to_numpy() for c in keys], 0
+            for group in text_groups(batch["text"].to_pylist()):
                 text, *found = stretches([t.encode("utf-8", "replace") for t in group])
-                yield _batch((ids[at + text], copies[at + text], *found))
+                yield _batch((*(x[at + text] for x in named), *found), names)
                 at += len(group)
 
-    return texts.mapInArrow(run, ROWS)
+    return texts.select(*keys, "text").mapInArrow(run, _schema(keys))
+
 
+def _shorter_rows(texts: DataFrame, size: int, keys: list[str]) -> DataFrame:
+    names = [*keys, *ROWS]
 
-def _shorter_rows(texts: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             made, rows = [], 0
-            for id_, copy, text, places in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for text, places, *named in zip(*(batch[c].to_pylist() for c in ("text", "places", *keys))):
                 found = shorter_stretches(text.encode("utf-8", "replace"), np.array(places), size)
-                made.append((np.full(len(found[0]), id_), np.full(len(found[0]), copy), *found))
+                made.append((*(np.full(len(found[0]), x) for x in named), *found))
                 rows += len(found[0])
                 if rows >= ROWS_AT_A_TIME:
-                    yield _batch(map(np.concatenate, zip(*made)))
+                    yield _batch(map(np.concatenate, zip(*made)), names)
                     made, rows = [], 0
             if made:
-                yield _batch(map(np.concatenate, zip(*made)))
+                yield _batch(map(np.concatenate, zip(*made)), names)
 
-    return texts.mapInArrow(run, ROWS)
+    return texts.select(*keys, "text", "places").mapInArrow(run, _schema(keys))
 
 
-def _seen_earlier(rows: DataFrame) -> DataFrame:
+def _seen_earlier(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per document the places that repeat, marked by 1 in the last digit, and those that need a closer look.
 
     Stretches that share neither block nor text with others are gone.
     """
-    here, in_block = F.struct(*DOCUMENT, "place"), Window.partitionBy("block")
-    rows = rows.withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy(*DOCUMENT, "place")))
+    here, in_block = F.struct(*keys, "place"), Window.partitionBy("block")
+    rows = rows.withColumn("first", F.first(here).over(Window.partitionBy("block", "whole").orderBy(*keys, "place")))
     rows = rows.withColumn("mixed", F.min("whole").over(in_block) != F.max("whole").over(in_block))
     again = here != F.col("first")
-    return rows.where(again | F.col("mixed")).groupBy(*DOCUMENT).agg(F.collect_set(F.col("place") + again.cast("long")).alias("places"))
+    return rows.where(again | F.col("mixed")).groupBy(*keys).agg(F.collect_set(F.col("place") + again.cast("long")).alias("places"))
 
 
 def _cut(docs: DataFrame) -> DataFrame:
@@ -186,13 +193,14 @@ def _cut(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Texts with ``id`` and ``copy``, which together name one text: ``copy`` is 0 unless several rows share the id."""
+def _named(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Texts, and the columns that together name one text: ``id``, and ``copy`` if any rows share an id."""
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     shared = texts.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared"))
     if shared.isEmpty():
-        return texts.select("id", F.lit(0).cast("long").alias("copy"), "text")
-    return texts.join(shared, "id", "left").select("id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0)).alias("copy"), "text")
+        return texts, ["id"]
+    copy = F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0))
+    return texts.join(shared, "id", "left").select("id", copy.alias("copy"), "text"), ["id", "copy"]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -204,14 +212,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     none, are documents of their own, in order of a hash. Rows that are copies of each other,
     doc_id included, are one document, and each gets its result.
     """
-    texts = _numbered(docs)
+    texts, keys = _named(docs)
     of_kind = lambda again: F.filter("places", lambda p: p % 2 == again)
-    places = _seen_earlier(_stretch_rows(texts))
-    repeated = places.select(*DOCUMENT, of_kind(1).alias("places"))
+    places = _seen_earlier(_stretch_rows(texts, keys), keys)
+    repeated = places.select(*keys, of_kind(1).alias("places"))
     for size in SHORTER:
-        unclear = places.select(*DOCUMENT, of_kind(0).alias("places")).where(F.size("places") > 0)
-        places = _seen_earlier(_shorter_rows(texts.join(unclear, DOCUMENT).select(*DOCUMENT, "text", "places"), size))
-        repeated = repeated.union(places.select(*DOCUMENT, of_kind(1).alias("places")))
-    found = repeated.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("places"))
-    cut = _cut(texts.join(found, DOCUMENT, "left").select("id", "text", "places"))
+        unclear = places.select(*keys, of_kind(0).alias("places")).where(F.size("places") > 0)
+        places = _seen_earlier(_shorter_rows(texts.join(unclear, keys), size, keys), keys)
+        repeated = repeated.union(places.select(*keys, of_kind(1).alias("places")))
+    found = repeated.groupBy(*keys).agg(F.flatten(F.collect_list("places")).alias("places"))
+    cut = _cut(texts.join(found, keys, "left").select("id", "text", "places"))
     return cut.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -24,7 +24,7 @@ def test_texts_without_an_id_or_with_a_shared_one_are_kept_apart(spark):
     passage = prose(40)
     rows = [(None, prose(60) + passage), (None, passage + prose(300)), (None, None), (4, prose(10) + passage), (4, prose(400) + passage), (5, passage), (5, passage)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    places = {(r["id"], r["text"]): r["copy"] for r in repeats._numbered(docs).collect()}
+    places = {(r["id"], r["text"]): r["copy"] for r in repeats._named(docs)[0].collect()}
     order = lambda row: (row[0] is not None, row[0] or 0, places[repeats.NO_ID if row[0] is None else row[0], row[1] or ""])
     seen, want = set(), []
     for row in sorted(set(rows), key=order):
