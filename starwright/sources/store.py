@@ -159,10 +159,6 @@ class TableStore:
                 return f"{self._folder(epoch)}/{found}", int(found.partition(".buckets=")[2] or 0)
         return None
 
-    def exists(self, name: str) -> bool:
-        """Whether anything was ever written to a table."""
-        return self._stored(self.epoch(), name) is not None
-
     # -- reading ------------------------------------------------------------------------
 
     def history(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
