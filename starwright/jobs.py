@@ -18,7 +18,7 @@ from starwright.functions.columns import as_hex, register_sql_functions
 from starwright.operators import keys as key_ops
 from starwright.operators import scd
 from starwright.operators.cdc import decoded_changes, latest_per_key, range_scan
-from starwright.plans import analysis, assets, comparison, kpis, model, monitoring, operations, rejects, reports, supplier_history
+from starwright.plans import analysis, assets, comparison, kpis, live_sales, model, monitoring, operations, rejects, reports, supplier_history
 from starwright.plans.assets import CATALOG_SCHEMA, extract_payload, latest_uploads, object_records
 from starwright.plans.changes import run_cdc_batch, seed_state, window_reports
 from starwright.plans.refresh import refresh
@@ -623,8 +623,8 @@ def _stream_folder(spark: SparkSession, purpose: str) -> str:
     return scratch_folder(spark, purpose)
 
 
-def _publish(spark: SparkSession, source_dir: str, table: str, messages) -> DataFrame:
-    """Publish a change table as messages to a folder sink and read them back."""
+def publish_to_folder(spark: SparkSession, source_dir: str, table: str, messages) -> str:
+    """Publish a change table as messages to a new folder and return it."""
     sources = _sources(spark, source_dir)
     root = _stream_folder(spark, "publish")
     folder, glob = sources.stream_location(table)
@@ -634,17 +634,17 @@ def _publish(spark: SparkSession, source_dir: str, table: str, messages) -> Data
             spark, folder, sources.table(table).schema, f"{root}/messages", f"{root}/checkpoint", store, file_glob=glob, messages=messages
         )
     )
-    return read_published(spark, f"{root}/messages")
+    return f"{root}/messages"
 
 
 def stream_publish_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order and line change as a message on its topic."""
-    return _publish(spark, source_dir, "cdc_changes", change_messages)
+    return read_published(spark, publish_to_folder(spark, source_dir, "cdc_changes", change_messages))
 
 
 def stream_publish_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every supplier change as a message on the supplier topic, keyed by supplier."""
-    published = _publish(spark, source_dir, "cdc_supplier_changes", supplier_messages)
+    published = read_published(spark, publish_to_folder(spark, source_dir, "cdc_supplier_changes", supplier_messages))
     supplier = F.get_json_object("after", "$.SupplierID").cast("long").alias("supplier_id")
     return published.select("topic", "msg_key", "op", "table_name", "lsn", "seq", supplier)
 
@@ -691,6 +691,22 @@ def stream_fact_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_streamed_fact(spark, source_dir, "stream-fact").fact()
 
 
+def live_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales, kept current while every captured change is published as a message and applied to the fact."""
+    wh = build_cdc_ready(spark, source_dir, "live-sales")
+    live_sales.start_monthly_sales(wh)
+    messages = publish_to_folder(spark, source_dir, "cdc_changes", change_messages)
+    follow_messages(wh, messages)
+    return live_sales.monthly_sales(wh)
+
+
+def follow_messages(wh: SalesWarehouse, folder: str) -> None:
+    """Apply the published messages in ``folder`` that the warehouse has not seen to its fact and monthly sales."""
+    records = read_records(wh.spark, folder, options={"recursiveFileLookup": "true"})
+    run_to_end(start_fact_stream(
+        wh, records, f"{wh.store.root}/_stream_checkpoint", apply_suppliers=False, followers=[live_sales.update_monthly_sales]))
+
+
 def stream_dim_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers expired by delete messages, starting from the first two extract days."""
 

@@ -17,6 +17,7 @@ _TYPES = {
     "money": T.DecimalType(19, 4),
     "discount": T.DecimalType(5, 4),
     "double": T.DoubleType(),
+    "amount": T.DecimalType(38, 8),
 }
 
 
@@ -166,6 +167,9 @@ FLAT_SCHEMA = schema(
     "unit_price money, quantity int, discount discount, freight money, line_total double"
 )
 
+MONTHLY_SALES = "monthly_sales"
+MONTHLY_SALES_SCHEMA = schema("month date, orders long, quantity long, revenue amount, freight amount")
+
 # Every stored table. Facts and the order state are bucketed by order, since changes come by order.
 TABLES = {spec.name: StoredTable(spec.schema, (spec.key,)) for spec in DIMENSIONS} | {
     BRIDGE: StoredTable(BRIDGE_SCHEMA, ("employee_key", "territory_key")),
@@ -176,6 +180,7 @@ TABLES = {spec.name: StoredTable(spec.schema, (spec.key,)) for spec in DIMENSION
     WINDOW_REPORTS: StoredTable(WINDOW_REPORT_SCHEMA, ("window_no",)),
     REJECTS: StoredTable(REJECT_SCHEMA, tuple(REJECT_SCHEMA.names)),
     FLAT_LINES: StoredTable(FLAT_SCHEMA),
+    MONTHLY_SALES: StoredTable(MONTHLY_SALES_SCHEMA, ("month",)),
 }
 
 CALENDAR_SCHEMA = schema(

@@ -138,3 +138,12 @@ SELECT l.order_id, l.product_id, coalesce(p.product_name, 'Unknown'), p.category
        CAST(l.lt AS DOUBLE)
 FROM l LEFT JOIN p USING (touched, product_id) LEFT JOIN c USING (touched, customer_id) LEFT JOIN e USING (touched, employee_id)
 LEFT JOIN src_shippers s ON l.ship_via = s.shipper_id"""
+
+# Months without a live line have no row. Freight counts once per order.
+LIVE_SALES_BY_MONTH_SQL = CURRENT_CTE + """,
+o AS (
+  SELECT order_id, date_trunc('month', any_value(order_date)) AS month, sum(quantity) AS quantity, sum(lt) AS revenue, max(freight) AS freight
+  FROM l GROUP BY order_id
+)
+SELECT CAST(month AS DATE), count(*), coalesce(sum(quantity), 0), CAST(coalesce(sum(revenue), 0) AS DOUBLE), CAST(coalesce(sum(freight), 0) AS DOUBLE)
+FROM o GROUP BY 1"""

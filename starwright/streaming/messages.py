@@ -1,6 +1,7 @@
 """Parsing, validating and routing change messages.
 
-A message value is a JSON envelope ``{"op", "table", "lsn", "ts", "after"}``.
+A message value is a JSON envelope ``{"op", "table", "lsn", "ts", "after"}``, with ``seq``
+where the publisher knows the order of changes at one position.
 The same column expressions serve the streaming jobs and batch reads of the
 same records, so a stream and a batch over one set of records agree.
 """
@@ -61,6 +62,7 @@ ENVELOPE_SCHEMA = T.StructType(
         T.StructField("op", T.StringType()),
         T.StructField("table", T.StringType()),
         T.StructField("lsn", T.StringType()),
+        T.StructField("seq", T.StringType()),
         T.StructField("ts", T.StringType()),
         T.StructField("after", AFTER_SCHEMA),
     ]
@@ -186,8 +188,14 @@ def _placed(parsed: DataFrame, table: str) -> DataFrame:
     return parsed.filter(F.col("valid") & (F.col("_env.table") == table) & F.regexp_like(F.col("_env.lsn"), F.lit(POSITION_PATTERN)))
 
 
+def _place_in_position() -> Column:
+    """What orders changes of one lsn: their own ``seq``, or the offset if they carry none."""
+    own = F.when(F.regexp_like(F.col("_env.seq"), F.lit(POSITION_PATTERN)), F.lower(F.col("_env.seq")))
+    return F.coalesce(own, F.lpad(F.col("kafka_offset").cast("string"), 20, "0"))
+
+
 def header_images(parsed: DataFrame) -> DataFrame:
-    """Header changes from valid Orders messages; ties on lsn go to the later offset."""
+    """Header changes from valid Orders messages; ties on lsn go to the later seq, or to the later offset."""
     a = "_env.after."
     rows = _placed(parsed, "Orders").filter(F.col(a + "OrderID").isNotNull())
     return rows.select(
@@ -207,7 +215,7 @@ def header_images(parsed: DataFrame) -> DataFrame:
         F.col(a + "ShipCountry").alias("ship_country"),
         F.col("_env.op").alias("op"),
         F.lower(F.col("_env.lsn")).alias("lsn"),
-        F.lpad(F.col("kafka_offset").cast("string"), 20, "0").alias("seq"),
+        _place_in_position().alias("seq"),
         F.col("kafka_ts").alias("arrived_at"),
     )
 
@@ -224,7 +232,7 @@ def line_images(parsed: DataFrame) -> DataFrame:
         round_discount(F.col(a + "Discount")).alias("discount"),
         F.col("_env.op").alias("op"),
         F.lower(F.col("_env.lsn")).alias("lsn"),
-        F.lpad(F.col("kafka_offset").cast("string"), 20, "0").alias("seq"),
+        _place_in_position().alias("seq"),
         F.col("kafka_ts").alias("arrived_at"),
     )
 
