@@ -128,6 +128,19 @@ def test_small_sources_are_judged_by_their_own_texts(spark):
     assert kept == set(range(120))
 
 
+def test_a_growing_source_changes_verdicts_smoothly(spark):
+    row = lambda i, text, source: (i, text, None, source, "", "", 0, 0)
+    wide = [row(i, prose(DRAW.randint(150, 400)), "web") for i in range(100)]
+    small = [row(200 + i, prose(DRAW.randint(150, 400)), None) for i in range(31)]
+    junk = [row(900, " | ".join(prose(200).split()), None), row(901, " | ".join(prose(200).split()), "alone")]
+    far = []
+    for n in (1, 30, 31):
+        judged = {r["doc_id"]: r for r in quality.judge(spark.createDataFrame(wide + small[:n] + junk, SCHEMA)).collect()}
+        assert {i for i, r in judged.items() if not r["kept"]} == {900, 901}
+        far.append(judged[200]["distance"])
+    assert abs(far[1] - far[2]) < 1
+
+
 def test_toxic_words_are_learned_and_located(spark, docs, empty):
     rude = ["scoundrel", "rotter", "blackguard"]  # stand-ins for offensive words, made up for this test
     texts = [prose(60) for _ in range(300)]
