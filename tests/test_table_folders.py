@@ -3,9 +3,10 @@
 import pytest
 
 from starwright import jobs
+from starwright.plans.reports_sql import LIVE_SALES_BY_MONTH_SQL
 from starwright.sources.tables import SOURCE_TABLES
 
-from tests.conftest import data_root
+from tests.conftest import assert_matches_sql, data_root
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +26,8 @@ def folders(spark, tmp_path_factory):
 def test_streams_read_tables_of_many_files(spark, folders, job):
     whole, split = (sorted(map(str, job(spark, folder).collect())) for folder in folders)
     assert whole and split == whole
+
+
+def test_monthly_sales_follow_a_table_of_many_files(spark, folders):
+    whole, split = folders
+    assert_matches_sql(jobs.live_sales_by_month(spark, split), whole, LIVE_SALES_BY_MONTH_SQL)
