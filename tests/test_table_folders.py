@@ -23,6 +23,7 @@ def folders(spark, tmp_path_factory):
     jobs.stream_outcome_log,
     jobs.stream_parse_route,
     jobs.stream_publish_changes,
+    jobs.stream_publish_suppliers,
 ])
 def test_streams_read_tables_of_many_files(spark, folders, job):
     whole, split = (sorted(map(str, job(spark, folder).collect())) for folder in folders)
