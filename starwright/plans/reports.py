@@ -143,7 +143,10 @@ def current_lines(sources: Sources) -> DataFrame:
 
 
 def missing_members(lines: DataFrame, sources: Sources) -> DataFrame:
-    """Ids that live lines name but no extract holds, with the sales that hang on them."""
+    """Ids that live lines name but no extract holds, with the sales that hang on them.
+
+    Sales are added up by id before ids are looked up: one shipper alone is on a large part of all lines.
+    """
     ids = {
         "product": (sources.products, "product_id", "product_id"),
         "customer": (sources.customers, "customer_id", "customer_id"),
@@ -157,10 +160,10 @@ def missing_members(lines: DataFrame, sources: Sources) -> DataFrame:
     known = reduce(DataFrame.unionAll, [table.select(*member(d, key)) for d, (table, key, _) in ids.items()])
     named = F.explode(F.array(*[F.struct(*member(d, column)) for d, (_, _, column) in ids.items()])).alias("named")
     uses = lines.select(named, "order_id", "order_date", "unit_price", "quantity", "discount").select("named.*", "*").drop("named")
-    missing = uses.filter(F.col("business_id").isNotNull()).join(known, ["dimension", "business_id"], "left_anti")
-    return missing.groupBy("dimension", "business_id").agg(
+    sales = uses.filter(F.col("business_id").isNotNull()).groupBy("dimension", "business_id").agg(
         F.count(F.lit(1)).alias("order_lines"),
         F.count_distinct("order_id").alias("orders"),
         _revenue().cast("double").alias("revenue"),
         F.min("order_date").alias("oldest_order_date"),
     )
+    return sales.join(known, ["dimension", "business_id"], "left_anti")

@@ -39,3 +39,15 @@ def test_fmt_int_in_sql(spark):
         "SELECT fmt_int(1234567), fmt_int(999), fmt_int(-123), fmt_int(9007199254740993), fmt_int(1234.5D), fmt_int(-0.2), fmt_int(NULL)"
     ).first()
     assert list(row) == ["1,234,567", "999", "-123", "9,007,199,254,740,993", "1,235", "0", None]
+
+
+def test_sales_are_added_up_before_missing_members_are_looked_up(spark, sf001):
+    """One shipper is on a large part of all lines; looked up line by line, they would all go to one task."""
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        plan = jobs.inferred_backlog(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate")
