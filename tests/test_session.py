@@ -10,3 +10,11 @@ def test_a_large_shuffle_gets_more_tasks(spark):
     numbers = configure(spark).range(rows).select("id", *[F.rand(i).alias(f"x{i}") for i in range(5)]).repartition("id")
     tasks = numbers.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows"), *[F.sum(c) for c in numbers.columns])
     assert tasks.agg(F.max("rows"), *[F.count(c) for c in tasks.columns[2:]]).first()[0] < rows / 10
+
+
+def test_a_persisted_result_keeps_few_partitions(spark):
+    counted = configure(spark).range(100).groupBy("id").count().persist()
+    try:
+        assert counted.count() == 100 and counted.rdd.getNumPartitions() < 10
+    finally:
+        counted.unpersist()
