@@ -80,14 +80,17 @@ def customer_retention(lines: DataFrame) -> DataFrame:
 def bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products that share orders, and how much more often than by chance (``lift``).
 
-    Baskets and their pairs are both partitioned by order; pairs are counted before they are shuffled.
+    An order's products are gathered in one row, which gives its pairs without joining the lines to themselves:
+    a task then holds its lines once. Pairs are counted before they are shuffled.
     """
-    baskets = lines.where("product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    sales = lines.where("product_id IS NOT NULL").select("order_id", "product_id")
+    baskets = sales.distinct()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    products = sales.where("order_id IS NOT NULL").groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
     pairs = (
-        baskets.withColumnRenamed("product_id", "product_a")
-        .join(baskets.withColumnRenamed("product_id", "product_b"), "order_id")
-        .where("product_a < product_b")
+        products.select("products", F.posexplode("products").alias("place", "product_a"))
+        .select("product_a", F.explode(later).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))
     )
