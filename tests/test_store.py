@@ -98,6 +98,18 @@ def test_few_orders_read_few_buckets_and_joins_leave_the_table_in_place(spark, t
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 1 and "Exchange" not in stored
 
 
+def test_wanted_orders_are_picked_before_versions_are_sorted(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"), TABLES, buckets=4)
+    load(store, [(i, 1, "first") for i in range(100)])
+    load(store, [(7, 1, "second"), (7, 2, "new")])
+    wanted = spark.createDataFrame([(7,), (8,), (500,)], "order_id long").distinct()
+    found = store.latest("lines", LINES, ["order_id", "line"], among=wanted)
+    assert sorted(map(tuple, found.collect())) == [(7, 1, "second", 1), (7, 2, "new", 1), (8, 1, "first", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[plan.index("Window"):plan.index("FileScan")]
+    assert "LeftSemi" in above_scan and "Exchange" not in above_scan
+
+
 def test_omitted_columns_get_defaults_and_given_nulls_stay(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"), TABLES)
     v = store.begin()
